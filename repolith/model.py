@@ -60,6 +60,12 @@ class RecordModel:
     def names(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    def field(self, name: str) -> Field:
+        for f in self.fields:
+            if f.name == name:
+                return f
+        raise KeyError(name)
+
     def ddl(self) -> str:
         return ", ".join(f"{f.name} {f.spark_type}" for f in self.fields)
 

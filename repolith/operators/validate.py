@@ -35,17 +35,22 @@ _OBJECT_TEXT = r"^[ \t\n\r]*\{"
 _INT64_LIMIT = 9.223372036854775e18
 
 
-def _member(doc: Column, name: str) -> Column:
-    path = f"$.{name}" if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
-    return F.variant_get(doc, path, "variant")
+def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Bind an expensive expression to a column that Spark computes once per row.
+
+    Catalyst pushes a filter below the projection that defines its columns,
+    substituting their definitions, so a filter on anything derived from a
+    parsed record would parse it again for every reference. A generator's
+    output is never substituted, so the expression is evaluated exactly once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
 def parse_json_text(df: DataFrame, text_col: str = "record") -> DataFrame:
     """Add the parsed record (VARIANT, NULL when not JSON) and an is-object flag."""
-    text = F.col(text_col)
-    parsed = df.withColumn(DOC, F.try_parse_json(text))
+    parsed = evaluate_once(df, DOC, F.try_parse_json(F.col(text_col)))
     return parsed.withColumn(
-        IS_OBJECT, F.coalesce(F.col(DOC).isNotNull() & text.rlike(_OBJECT_TEXT), F.lit(False)))
+        IS_OBJECT, F.coalesce(F.col(DOC).isNotNull() & F.col(text_col).rlike(_OBJECT_TEXT), F.lit(False)))
 
 
 def with_variant(df: DataFrame, variant_col: str) -> DataFrame:
@@ -79,48 +84,75 @@ def _coerce_datetime(raw: Column, typ: Column, text: Column) -> Column:
     )
 
 
-class _Compiled:
-    """Per-field expressions of one model over the DOC column."""
+MEMBERS = "_members"
+
+
+def _t(name: str) -> str:
+    return f"_type_{name}"
+
+
+def _s(name: str) -> str:
+    return f"_text_{name}"
 
-    def __init__(self, model: RecordModel):
-        self.model = model
-        doc = F.col(DOC)
-        self.value: dict[str, Column] = {}
-        self.failed: dict[str, Column] = {}
-        self.raw: dict[str, Column] = {}
-        for f in model.fields:
-            self._compile(doc, f)
 
-    def _compile(self, doc: Column, f: Field) -> None:
-        raw = _member(doc, f.name)
-        typ = F.schema_of_variant(raw)
-        present = raw.isNotNull() & ~F.is_variant_null(raw)
-        text = F.when(typ == "STRING", F.variant_get(raw, "$", "string"))
+def _bad(name: str) -> str:
+    return f"_bad_{name}"
+
+
+def _internal(model: RecordModel) -> list[str]:
+    return [MEMBERS] + [c for n in model.names for c in (_t(n), _s(n), _bad(n))]
+
+
+def extract_members(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
+    """Pull every declared member out of the record once, with its JSON type and text.
+
+    ``variant_get`` to a struct of VARIANT fields reads the object a single
+    time; each member's JSON type (``schema_of_variant``) and string value are
+    then bound to their own columns, so the coercion rules below read
+    attributes instead of re-walking the record in every branch.
+    """
+    ddl = "struct<" + ", ".join(f"`{n}`: variant" for n in model.names) + ">"
+    members = evaluate_once(df, MEMBERS, F.try_variant_get(F.col(DOC), "$", ddl))
+    typed = members.withColumns({_t(n): F.schema_of_variant(F.col(MEMBERS)[n]) for n in model.names})
+    texts = {}
+    for f in model.fields:
+        raw = F.col(MEMBERS)[f.name]
+        text = F.when(F.col(_t(f.name)) == "STRING", F.variant_get(raw, "$", "string"))
         for clean in f.pre:
             text = clean(text)
-        if f.kind == STR:
-            value = text
-        elif f.kind == INT:
-            value = _coerce_int(raw, typ, text)
-        elif f.kind == DATETIME:
-            value = _coerce_datetime(raw, typ, text)
-        else:
-            raise ValueError(f.kind)
-        for clean in f.post:
-            value = clean(value)
-        failed = present & value.isNull()
-        if f.required:
-            failed = failed | ~present
-        if f.max_length is not None:
-            failed = failed | F.coalesce(F.length(value) > f.max_length, F.lit(False))
-        self.raw[f.name] = raw
-        self.value[f.name] = value.cast(f.spark_type)
-        self.failed[f.name] = failed
-
-    def errors(self) -> Column:
-        per_field = F.array(*[F.when(self.failed[n], F.lit(n)) for n in self.model.names])
-        return F.when(F.col(IS_OBJECT), F.array_sort(F.array_compact(per_field))).otherwise(
-            F.array(F.lit(RECORD_ERROR)))
+        texts[_s(f.name)] = text
+    return typed.withColumns(texts)
+
+
+def _value(f: Field) -> Column:
+    raw, typ, text = F.col(MEMBERS)[f.name], F.col(_t(f.name)), F.col(_s(f.name))
+    if f.kind == STR:
+        value = text
+    elif f.kind == INT:
+        value = _coerce_int(raw, typ, text)
+    elif f.kind == DATETIME:
+        value = _coerce_datetime(raw, typ, text)
+    else:
+        raise ValueError(f.kind)
+    for clean in f.post:
+        value = clean(value)
+    return F.when(F.col(IS_OBJECT), value.cast(f.spark_type))
+
+
+def _failed(f: Field) -> Column:
+    typ, value = F.col(_t(f.name)), F.col(f.name)
+    present = typ.isNotNull() & (typ != "VOID")
+    failed = present & value.isNull()
+    if f.required:
+        failed = failed | ~present
+    if f.max_length is not None:
+        failed = failed | F.coalesce(F.length(value) > f.max_length, F.lit(False))
+    return failed
+
+
+def coerce_members(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
+    """Typed, cleaned member columns (NULL where the rule fails) next to the extracted members."""
+    return extract_members(df, model).withColumns({f.name: _value(f) for f in model.fields})
 
 
 def validate(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
@@ -128,50 +160,66 @@ def validate(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
 
     ``df`` must carry the DOC and IS_OBJECT columns (see :func:`parse_json_text`
     and :func:`with_variant`). A record is valid when ``errors`` is empty; a
-    record that is not a JSON object has ``errors == ['record']``.
+    record that is not a JSON object has ``errors == ['record']``. The
+    extracted members stay available to :func:`reject_id`; drop them with
+    :func:`drop_internal`.
     """
-    c = _Compiled(model)
-    typed = {n: F.when(F.col(IS_OBJECT), c.value[n]) for n in model.names}
-    return df.withColumns(typed).withColumn(ERRORS, c.errors())
+    coerced = coerce_members(df, model)
+    flagged = coerced.withColumns({_bad(f.name): _failed(f) for f in model.fields})
+    per_field = F.array(*[F.when(F.col(_bad(n)), F.lit(n)) for n in model.names])
+    errors = F.when(F.col(IS_OBJECT), F.array_sort(F.array_compact(per_field))).otherwise(
+        F.array(F.lit(RECORD_ERROR)))
+    return flagged.withColumn(ERRORS, errors)
+
+
+def drop_internal(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
+    return df.drop(*_internal(model), DOC, IS_OBJECT)
 
 
 def reject_id(model: RecordModel = REPO_MODEL) -> Column:
-    """The key member as text: a string as is, anything else as JSON; NULL if absent."""
-    raw = _member(F.col(DOC), model.key)
-    text = F.when(F.schema_of_variant(raw) == "STRING", F.variant_get(raw, "$", "string")).otherwise(F.to_json(raw))
-    return F.when(F.col(IS_OBJECT) & raw.isNotNull() & ~F.is_variant_null(raw), text)
+    """The key member as text: a string as is, anything else as JSON; NULL if absent or null."""
+    raw, typ = F.col(MEMBERS)[model.key], F.col(_t(model.key))
+    text = F.when(typ == "STRING", F.variant_get(raw, "$", "string")).otherwise(F.to_json(raw))
+    return F.when(F.col(IS_OBJECT) & typ.isNotNull() & (typ != "VOID"), text)
 
 
 def is_valid() -> Column:
     return F.size(F.col(ERRORS)) == 0
 
 
+def split(validated: DataFrame, columns: list, valid: bool = True) -> DataFrame:
+    """The valid (or the rejected) rows of a validated DataFrame, with ``columns``.
+
+    The split is a generator rather than a filter, so the validation
+    expressions are evaluated once and never copied into a pushed-down filter.
+    """
+    cond = is_valid() if valid else ~is_valid()
+    picked = F.when(cond, F.array(F.struct(*columns)))
+    return validated.select(F.inline(picked))
+
+
 def project_fields(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
     """Object records only, each declared member as JSON text (NULL when absent or null)."""
-    doc = F.col(DOC)
-    members = {}
-    for n in model.names:
-        raw = _member(doc, n)
-        members[n] = F.when(~F.is_variant_null(raw), F.to_json(raw))
-    return df.filter(F.col(IS_OBJECT)).withColumns(members)
+    members = extract_members(df, model)
+    cols = {n: F.when(F.col(_t(n)) != "VOID", F.to_json(F.col(MEMBERS)[n])) for n in model.names}
+    return members.filter(F.col(IS_OBJECT)).withColumns(cols)
 
 
 def coerce_fields(df: DataFrame, model: RecordModel = REPO_MODEL, kinds=(INT, DATETIME)) -> DataFrame:
-    """Object records only, the members of the given kinds coerced (NULL when unsafe)."""
-    c = _Compiled(_uncleaned(model))
-    wanted = {f.name: c.value[f.name] for f in model.fields if f.kind in kinds}
-    return df.filter(F.col(IS_OBJECT)).withColumns(wanted)
+    """Object records only, the members of the given kinds coerced (NULL when unsafe), uncleaned."""
+    bare = _uncleaned(model)
+    coerced = coerce_members(df, bare)
+    return coerced.filter(F.col(IS_OBJECT))
 
 
 def member_type(name: str) -> Column:
-    """JSON type name of a member (e.g. 'STRING', 'BIGINT', 'VOID'); NULL when absent."""
-    return F.schema_of_variant(_member(F.col(DOC), name))
+    """JSON type name of an extracted member ('STRING', 'BIGINT', 'VOID', ...); NULL when absent."""
+    return F.col(_t(name))
 
 
 def member_text(name: str) -> Column:
-    """A member's string value, NULL unless it is a JSON string."""
-    raw = _member(F.col(DOC), name)
-    return F.when(F.schema_of_variant(raw) == "STRING", F.variant_get(raw, "$", "string"))
+    """An extracted member's string value (after pre-cleaners), NULL unless it is a JSON string."""
+    return F.col(_s(name))
 
 
 def _uncleaned(model: RecordModel) -> RecordModel:

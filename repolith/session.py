@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolith.functions.timeparse import parse_iso_utc
@@ -66,3 +66,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the work root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than task slots over all of them.
+
+    Parsing and validating JSON is CPU-bound; a landed table held in a single
+    row group would otherwise be parsed by one task. A large table already
+    scans in many more partitions than there are slots and is left as it is,
+    so this adds no shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
