@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from repolith.functions.timeparse import epoch_to_timestamp, parse_iso_utc
 from repolith.model import DATETIME, INT, REPO_MODEL, STR, Field, RecordModel
 
+
 DOC = "_doc"
 IS_OBJECT = "_is_object"
 ERRORS = "errors"

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolith.model import REPO_COLUMNS, REPO_MODEL, RecordModel
+from repolith.model import DATETIME, INT, REPO_COLUMNS, REPO_MODEL, STR, Field, RecordModel
 from repolith.operators import enrich, incremental, merge, metrics, quality, reports
 from repolith.operators import validate as v
 from repolith.plans.reports import snapshot
@@ -154,3 +154,35 @@ def feed_to_lang_stats(spark: SparkSession, data_dir: str, as_of: str | datetime
 def candidate_quality_gate(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
     """The six checks over the merged candidate table (before it may be published)."""
     return quality.quality_report(merged_table(spark, data_dir), as_of_column(spark, as_of))
+
+
+def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows breaking the table contract (required names, length limits), with the rules broken."""
+    from repolith.operators.conform import violations
+
+    return violations(snapshot(spark, data_dir))
+
+
+# A caller-supplied record model: repository activity fields the repository
+# model does not declare, validated with the same compiler.
+ACTIVITY_MODEL = RecordModel(
+    fields=(
+        Field("id", INT),
+        Field("full_name", STR, max_length=512, pre=(F.lower,)),
+        Field("watchers_count", INT),
+        Field("open_issues_count", INT, required=False),
+        Field("default_branch", STR, required=False, max_length=100),
+        Field("updated_at", DATETIME),
+    ),
+    key="id",
+)
+
+
+def custom_schema_validate(spark: SparkSession, data_dir: str, model: RecordModel = ACTIVITY_MODEL) -> DataFrame:
+    """Validate every distinct feed record against a caller-supplied model.
+
+    One row per distinct ``feed_seq``: the model's typed, cleaned columns and
+    the list of fields that fail (empty when the record is valid).
+    """
+    validated = validated_feed(feed(spark, data_dir), model)
+    return validated.select(FEED_KEY, *model.names, v.ERRORS).dropDuplicates([FEED_KEY])
