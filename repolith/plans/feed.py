@@ -17,7 +17,7 @@ from repolith.model import DATETIME, INT, REPO_COLUMNS, REPO_MODEL, STR, Field,
 from repolith.operators import enrich, incremental, merge, metrics, quality, reports
 from repolith.operators import validate as v
 from repolith.plans.reports import snapshot
-from repolith.session import as_of_column, spread, use_utc
+from repolith.session import as_of_column, new_run_dir, spread, use_utc
 from repolith.sources.tables import REPO_FEED, WATERMARKS, read_table
 
 FEED_BOOKMARK = "repo_feed_updated_at"
@@ -152,8 +152,14 @@ def feed_to_lang_stats(spark: SparkSession, data_dir: str, as_of: str | datetime
 
 
 def candidate_quality_gate(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
-    """The six checks over the merged candidate table (before it may be published)."""
-    return quality.quality_report(merged_table(spark, data_dir), as_of_column(spark, as_of))
+    """The six checks over the merged candidate table (before it may be published).
+
+    The candidate is staged as a Parquet table in a fresh run folder first,
+    so the two check aggregates read it instead of each recomputing the merge.
+    """
+    staged = f"{new_run_dir(spark, 'candidate_checks')}/candidate"
+    merged_table(spark, data_dir).write.parquet(staged)
+    return quality.quality_report(spark.read.parquet(staged), as_of_column(spark, as_of))
 
 
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 COMMIT_SCHEMA = "seq bigint, path string, batch_id bigint, committed_at timestamp"
 
@@ -33,6 +32,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.mode = mode
         self.log_path = f"{self.root}/_commits"
+        self._log: list | None = None
 
     def commits(self) -> DataFrame:
         try:
@@ -40,9 +40,18 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _entries(self) -> list:
+        """The commit log, read once per instance; this instance's own commits are appended to it.
+
+        The log holds one small record per commit, so it is read whole.
+        """
+        if self._log is None:
+            self._log = sorted(self.commits().collect(), key=lambda r: r["seq"])
+        return self._log
+
     def _last(self):
-        rows = self.commits().orderBy(F.desc("seq")).limit(1).collect()
-        return rows[0] if rows else None
+        entries = self._entries()
+        return entries[-1] if entries else None
 
     def current_path(self) -> str | None:
         last = self._last()
@@ -53,10 +62,10 @@ class VersionedTable:
         if self.mode == "snapshot":
             path = self.current_path()
             return [path] if path else []
-        return [r["path"] for r in self.commits().orderBy("seq").select("path").distinct().collect()]
+        return list(dict.fromkeys(r["path"] for r in self._entries()))
 
     def has_batch(self, batch_id: int) -> bool:
-        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(r["batch_id"] == batch_id for r in self._entries())
 
     def read(self, schema: str | None = None) -> DataFrame:
         paths = self.committed_paths()
@@ -79,7 +88,9 @@ class VersionedTable:
         last = self._last()
         seq = (last["seq"] + 1) if last else 1
         record = [(seq, path, batch_id, datetime.now(timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        committed = self.spark.createDataFrame(record, COMMIT_SCHEMA)
+        committed.coalesce(1).write.mode("append").json(self.log_path)
+        self._entries().append(Row(seq=seq, path=path, batch_id=batch_id, committed_at=record[0][3]))
 
     def adopt(self, path: str) -> None:
         """Publish an existing dataset as a version without copying it."""
