@@ -37,11 +37,11 @@ def keyed_upsert(target: DataFrame, source: DataFrame, key: str = "id") -> DataF
     NULLs in the source overwrite too. Columns the source lacks keep the
     target's values. No deletes and no recency test: applying the same source
     twice gives the same table. ``source`` must hold each key at most once.
+
+    One full outer join on the key: the source is read once, and when it comes
+    from :func:`last_write_wins` it is already partitioned by the key, so only
+    the target is shuffled.
     """
-    shared = [c for c in target.columns if c in source.columns]
-    if len(shared) == len(target.columns):
-        kept = target.join(source.select(key), key, "left_anti")
-        return kept.unionByName(source.select(*target.columns))
     t, s = target.alias("t"), source.alias("s")
     matched = F.col(f"s.{key}").isNotNull()
     cols = []

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +26,33 @@ class PageScan:
     parsed: DataFrame
     retries: DataFrame
     elements: DataFrame
-    status: DataFrame
     stops: DataFrame
     records: DataFrame
 
+    @property
+    def status(self) -> DataFrame:
+        return self.retries
+
+
+def scan_landed(landed: DataFrame) -> PageScan:
+    """The scan stages over landed responses.
+
+    The per-response summary is persisted: it is one small row per response,
+    and the per-page and per-run decisions read it several times, so bodies
+    are not parsed again for each of them.
+    """
+    parsed = P.parse_bodies(landed)
+    summary = P.response_summary(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    retries = P.resolve_retries(summary)
+    elements = P.unwrap(parsed)
+    stops = P.run_stops(retries)
+    records = P.scanned_records(elements, P.used_pages(retries, stops))
+    return PageScan(parsed, retries, elements, stops, records)
+
 
 def scan(spark: SparkSession, data_dir: str) -> PageScan:
     use_utc(spark)
-    parsed = P.parse_bodies(read_table(spark, data_dir, API_PAGES))
-    retries = P.resolve_retries(parsed)
-    elements = P.unwrap(parsed)
-    status = P.page_status(retries, elements)
-    stops = P.run_stops(status)
-    records = P.scanned_records(elements, P.used_pages(status, stops))
-    return PageScan(parsed, retries, elements, status, stops, records)
+    return scan_landed(read_table(spark, data_dir, API_PAGES))
 
 
 def validated_records(records: DataFrame) -> DataFrame:

@@ -19,14 +19,17 @@ def _landed(spark, responses):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def _scan(spark, responses):
-    parsed = P.parse_bodies(_landed(spark, responses))
-    retries = P.resolve_retries(parsed)
+def _stages(landed):
+    parsed = P.parse_bodies(landed)
+    retries = P.resolve_retries(P.response_summary(parsed))
     elements = P.unwrap(parsed)
-    status = P.page_status(retries, elements)
-    stops = P.run_stops(status)
-    records = P.scanned_records(elements, P.used_pages(status, stops))
-    return retries, elements, stops, records, status
+    stops = P.run_stops(retries)
+    records = P.scanned_records(elements, P.used_pages(retries, stops))
+    return retries, elements, stops, records, retries
+
+
+def _scan(spark, responses):
+    return _stages(_landed(spark, responses))
 
 
 def _page(n, start=0):
@@ -115,10 +118,6 @@ def _brute_force_scan(rows):
 def test_scan_matches_brute_force(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         landed = spark.read.parquet(f"{folder}/api_pages.parquet")
-        parsed = P.parse_bodies(landed)
-        retries = P.resolve_retries(parsed)
-        elements = P.unwrap(parsed)
-        status = P.page_status(retries, elements)
-        records = P.scanned_records(elements, P.used_pages(status, P.run_stops(status)))
+        records = _stages(landed)[3]
         got = sorted((r.run_id, r.page, r.pos) for r in records.collect())
         assert got == _brute_force_scan(landed.collect()), folder
