@@ -23,6 +23,14 @@ def test_checks_match_reference_sql(spark, sf_dir, duck, name):
     assert_same(actual, duck_rows(duck, getattr(quality_sql, name.upper() + "_SQL")), label=name)
 
 
+def test_checks_match_reference_sql_on_odd_tables(spark, odd_dir):
+    from tests.conftest import duck_for
+
+    con = duck_for(odd_dir)
+    actual = spark_rows(quality_jobs.quality_gate(spark, odd_dir))
+    assert_same(actual, duck_rows(con, quality_sql.QUALITY_GATE_SQL), label="quality_gate")
+
+
 def _report(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     return {r.name: (r.value, r.passed) for r in quality.quality_report(df, as_of_column(spark, AS_OF)).collect()}

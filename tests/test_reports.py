@@ -10,6 +10,7 @@ from repolith.operators import enrich, reports as ops
 from repolith.plans import reports, reports_sql
 from repolith.session import as_of_column
 from tests.compare import assert_same, duck_rows, spark_rows
+from tests.conftest import duck_for
 
 ORDERED = {"row_count", "language_breakdown", "most_forked", "recently_updated", "top_ten_by_stars",
            "top_five_by_stars"}
@@ -26,6 +27,25 @@ def test_report_matches_reference_sql(spark, sf_dir, duck, name):
     assert_same(actual, expected, ordered=name in ORDERED, label=name)
 
 
+def test_reports_match_reference_sql_on_odd_tables(spark, odd_dir):
+    con = duck_for(odd_dir)
+    for name in NAMES:
+        actual = spark_rows(getattr(reports, name)(spark, odd_dir))
+        expected = duck_rows(con, getattr(reports_sql, name.upper() + "_SQL"))
+        assert_same(actual, expected, ordered=name in ORDERED, label=name)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    baseline = {n: sorted(spark_rows(getattr(reports, n)(spark, sf_dir))) for n in ("lang_stats", "top_repos_by_language")}
+    try:
+        for parts in ("1", "3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            for n, rows in baseline.items():
+                assert sorted(spark_rows(getattr(reports, n)(spark, sf_dir))) == rows, (n, parts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def _fixture_table(spark):
     # Made-up repositories chosen for ties, tier bounds, zero and NULL stars.
     t = dt.datetime(2024, 1, 1)
