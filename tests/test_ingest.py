@@ -61,3 +61,24 @@ def test_incremental_filter_is_inclusive(spark, sf_dir):
     everything = feed_jobs.feed_validate(spark, sf_dir)
     assert len(rows) == everything.filter(everything.updated_at >= since).count()
     assert feed_jobs.incremental_filter(spark, sf_dir, full_refresh=True).count() == everything.count()
+
+
+def test_page_ingest_candidate_is_scan_filter_merge(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from repolith.model import REPO_COLUMNS
+    from repolith.operators import merge
+    from repolith.plans import pages
+
+    root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
+    result = ingest.pages_ingest(spark, sf_dir, store_root=root)
+    since = result.bookmark_before
+    scanned = pages.pages_to_valid_records(spark, sf_dir)
+    loaded = scanned.filter(F.col("updated_at") >= F.lit(since)) if since else scanned
+    winners = merge.last_write_wins(loaded, "id", order=("received_at", "pos", "run_id"), columns=REPO_COLUMNS[1:])
+    stored = spark.read.parquet(f"{sf_dir}/repo_snapshot.parquet")
+    assert _rows(result.candidate.select(*REPO_COLUMNS)) == _rows(merge.keyed_upsert(stored, winners))
+    metrics = result.metrics.first()
+    assert metrics.valid == scanned.count() and metrics.valid + metrics.invalid == pages.paged_api_scan(spark, sf_dir).count()
+    raw = spark.read.parquet(result.paths["raw_records"])
+    assert raw.count() == metrics.valid + metrics.invalid
