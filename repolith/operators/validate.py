@@ -54,13 +54,15 @@ def parse_json_text(df: DataFrame, text_col: str = "record") -> DataFrame:
         IS_OBJECT, F.coalesce(F.col(DOC).isNotNull() & F.col(text_col).rlike(_OBJECT_TEXT), F.lit(False)))
 
 
-def with_variant(df: DataFrame, variant_col: str) -> DataFrame:
-    """Use an existing VARIANT column as the record; objects are told by their schema."""
+def with_variant(df: DataFrame, variant_col: str, model: RecordModel = REPO_MODEL) -> DataFrame:
+    """Use an existing VARIANT column as the record.
+
+    A cast to a one-field struct succeeds only for objects, so objects are
+    told apart without rendering the record's whole schema.
+    """
     v = F.col(variant_col)
-    return df.withColumns({
-        DOC: v,
-        IS_OBJECT: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
-    })
+    probe = F.try_variant_get(v, "$", f"struct<`{model.key}`: variant>")
+    return df.withColumns({DOC: v, IS_OBJECT: F.coalesce(probe.isNotNull(), F.lit(False))})
 
 
 def _coerce_int(raw: Column, typ: Column, text: Column) -> Column:

@@ -121,3 +121,23 @@ def test_scan_matches_brute_force(spark, sf_dir, odd_dir):
         records = _stages(landed)[3]
         got = sorted((r.run_id, r.page, r.pos) for r in records.collect())
         assert got == _brute_force_scan(landed.collect()), folder
+
+
+def test_scanned_records_validate_like_the_python_rules(spark, sf_dir, odd_dir):
+    from repolith.model import REPO_COLUMNS
+    from repolith.plans import pages
+    from tests import record_rules
+
+    for folder in (sf_dir, odd_dir):
+        expected_valid, expected_rejects = {}, {}
+        for r in pages.paged_api_scan(spark, folder).collect():
+            row, errors = record_rules.check(r.record)
+            key = (r.run_id, r.page, r.pos)
+            if errors:
+                expected_rejects[key] = (record_rules.reject_id(r.record), errors)
+            else:
+                expected_valid[key] = tuple(row[c] for c in REPO_COLUMNS)
+        valid = {(r.run_id, r.page, r.pos): tuple(r[c] for c in REPO_COLUMNS)
+                 for r in pages.pages_to_valid_records(spark, folder).collect()}
+        rejects = {(r.run_id, r.page, r.pos): (r.id, list(r.errors)) for r in pages.pages_rejects(spark, folder).collect()}
+        assert valid == expected_valid and rejects == expected_rejects, folder
