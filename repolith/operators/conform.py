@@ -1,4 +1,4 @@
-"""The stored table's contract: required names and column length limits."""
+"""The stored table's rules: required names and column length limits."""
 
 from __future__ import annotations
 

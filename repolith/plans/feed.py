@@ -163,7 +163,7 @@ def candidate_quality_gate(spark: SparkSession, data_dir: str, as_of: str | date
 
 
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows breaking the table contract (required names, length limits), with the rules broken."""
+    """Stored rows breaking the table rules (required names, length limits), with the rules broken."""
     from repolith.operators.conform import violations
 
     return violations(snapshot(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL for page-scan and table-contract jobs (DuckDB), over the landed tables as views."""
+"""Reference SQL for page-scan and table-rule jobs (DuckDB), over the landed tables as views."""
 
 # Per landed page request: any successful attempt (2xx, JSON body, attempt 1..3), the earliest
 # successful response of the lowest successful attempt, and the number of attempt values landed.
@@ -32,7 +32,7 @@ SELECT response_id, CAST(pos AS INTEGER) AS pos, CAST(json_extract(recs, '$[' ||
 FROM positions
 """
 
-# Stored rows breaking the table contract, with the sorted names of the broken rules.
+# Stored rows breaking the table rules, with the sorted names of the broken rules.
 CONFORM_TABLE_SQL = """
 SELECT id, violations FROM (
   SELECT id, list_sort(list_distinct([

@@ -1,4 +1,4 @@
-"""Page-scan and table-contract jobs against their reference SQL, on sf0.01 and the odd tables."""
+"""Page-scan and table-rule jobs against their reference SQL, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
