@@ -10,26 +10,30 @@ from repolith.operators import enrich, reports
 from repolith.plans.reports import snapshot
 from repolith.session import as_of_column, new_run_dir
 from repolith.sources import files
+from repolith.sources.versioned import VersionedTable
 
 GOLD_DATASETS = ("lang_stats", "top_repos_by_language")
 
 
 def medallion(spark: SparkSession, bronze: DataFrame, out_dir: str,
               as_of: str | datetime | None = None) -> dict[str, str]:
-    """Bronze → silver → gold. Writes silver, both gold datasets and the age report under ``out_dir``.
+    """Bronze → silver → gold, published under ``out_dir``; returns each dataset's current folder.
 
-    Silver is written first and the gold datasets are computed from the
-    written silver, so the bronze source is read once. Each dataset is
-    replaced as a whole, so a rerun leaves the same contents.
+    Silver, both gold datasets and the age report are each a versioned table
+    (``out_dir/<name>``): a run publishes new versions, so a rerun replaces
+    what readers see without deleting earlier files. Silver is written first
+    and the gold datasets are computed from the written silver, so the bronze
+    source is read once.
     """
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
-             ("silver", *GOLD_DATASETS, "avg_age_by_language")}
-    files.overwrite_parquet(enrich.silver_enrich(bronze, as_of_column(spark, as_of)), paths["silver"])
-    silver = files.read_parquet(spark, paths["silver"])
-    files.overwrite_parquet(reports.language_stats(silver), paths["lang_stats"])
-    files.overwrite_parquet(reports.top_by_language(silver, 3), paths["top_repos_by_language"])
-    files.overwrite_parquet(reports.avg_age_by_language(silver), paths["avg_age_by_language"])
-    return paths
+    root = out_dir.rstrip("/")
+    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in
+              ("silver", *GOLD_DATASETS, "avg_age_by_language")}
+    tables["silver"].write(enrich.silver_enrich(bronze, as_of_column(spark, as_of)))
+    silver = tables["silver"].read()
+    tables["lang_stats"].write(reports.language_stats(silver))
+    tables["top_repos_by_language"].write(reports.top_by_language(silver, 3))
+    tables["avg_age_by_language"].write(reports.avg_age_by_language(silver))
+    return {name: table.current_path() for name, table in tables.items()}
 
 
 def medallion_transforms(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
@@ -39,11 +43,15 @@ def medallion_transforms(spark: SparkSession, data_dir: str, as_of: str | dateti
 
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored table to a folder twice, the second write replacing the first; read it back."""
+    """Write the stored table to a new folder, then again in overwrite mode; read the folder back.
+
+    The folder is made by this job in this run, so the overwrite replaces
+    only what the job itself wrote a moment earlier.
+    """
     out = f"{new_run_dir(spark, 'parquet_overwrite')}/repo_snapshot"
     table = snapshot(spark, data_dir)
-    files.overwrite_parquet(table, out)
-    files.overwrite_parquet(table, out)
+    table.write.parquet(out)
+    table.write.mode("overwrite").parquet(out)
     return files.read_parquet(spark, out)
 
 
@@ -51,7 +59,7 @@ def parquet_scan(spark: SparkSession, data_dir: str, as_of: str | datetime | Non
     """Write the lang_stats gold dataset and read it back."""
     out = f"{new_run_dir(spark, 'parquet_scan')}/lang_stats"
     silver = enrich.silver_enrich(snapshot(spark, data_dir), as_of_column(spark, as_of))
-    files.overwrite_parquet(reports.language_stats(silver), out)
+    reports.language_stats(silver).write.parquet(out)
     return files.read_parquet(spark, out)
 
 

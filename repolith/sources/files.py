@@ -1,4 +1,8 @@
-"""File sinks and their read-back: Parquet datasets and quoted CSV exports."""
+"""File sinks and their read-back: Parquet datasets and quoted CSV exports.
+
+Nothing here deletes: exports refuse an existing path, and datasets that must
+be replaced are published as versions (see :mod:`repolith.sources.versioned`).
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,6 @@ from pyspark.sql.types import TimestampType
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path`` with ``df``, unpartitioned."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

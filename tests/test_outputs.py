@@ -39,6 +39,8 @@ def test_medallion_rerun_gives_same_outputs(spark, sf_dir):
     first = outputs.medallion(spark, bronze, out)
     snap = {k: _rows(spark.read.parquet(p)) for k, p in first.items()}
     second = outputs.medallion(spark, bronze, out)
+    assert all(second[k] != first[k] for k in first)
     assert {k: _rows(spark.read.parquet(p)) for k, p in second.items()} == snap
+    assert all(glob.glob(p + "/*.parquet") for p in first.values())
     assert snap["lang_stats"] == _rows(reports.lang_stats(spark, sf_dir))
     assert snap["silver"] == _rows(reports.silver_enrich(spark, sf_dir))
