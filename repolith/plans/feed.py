@@ -44,6 +44,21 @@ def reject_rows(validated: DataFrame, model: RecordModel = REPO_MODEL) -> DataFr
     return v.split(validated, cols, valid=False).dropDuplicates([FEED_KEY])
 
 
+def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation split itself: every distinct record with its verdict and the fields at fault.
+
+    One row per distinct ``feed_seq``: run, page and position, the record's id
+    member as text, whether it passed, and the sorted failing fields (empty
+    when it passed). Valid rows continue as typed rows; the others are the
+    quarantine.
+    """
+    validated = validated_feed(feed(spark, data_dir))
+    return validated.select(
+        FEED_KEY, "run_id", "page", "pos", v.reject_id(REPO_MODEL).alias("id"),
+        v.is_valid().alias("valid"), v.ERRORS,
+    ).dropDuplicates([FEED_KEY])
+
+
 def feed_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned rows of the valid records, one per distinct ``feed_seq``."""
     return valid_rows(validated_feed(feed(spark, data_dir)))

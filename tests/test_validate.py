@@ -117,3 +117,11 @@ def test_valid_and_rejects_cover_every_distinct_record(spark, sf_dir):
     assert rejects.filter(F.size("errors") == 0).count() == 0
     metrics = feed_jobs.ingest_metrics(spark, sf_dir).first()
     assert (metrics.valid, metrics.invalid, metrics.loaded) == (valid, distinct - valid, valid)
+
+
+def test_validate_split_agrees_with_valid_and_rejects(spark, sf_dir):
+    split = {r.feed_seq: (r.valid, list(r.errors)) for r in feed_jobs.validate_split(spark, sf_dir).collect()}
+    valid = {r.feed_seq for r in feed_jobs.feed_validate(spark, sf_dir).collect()}
+    rejects = {r.feed_seq: list(r.errors) for r in feed_jobs.feed_rejects(spark, sf_dir).collect()}
+    assert {k for k, (ok, _) in split.items() if ok} == valid
+    assert {k: e for k, (ok, e) in split.items() if not ok} == rejects
