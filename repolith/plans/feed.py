@@ -113,6 +113,14 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.desc("rejects"), "field"))
 
 
+def quarantine_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per nightly run and failing field, to show when a feed fault started."""
+    rejects = feed_rejects(spark, data_dir)
+    return (rejects.select("run_id", F.explode(v.ERRORS).alias("field"))
+            .groupBy("run_id", "field").agg(F.count(F.lit(1)).alias("rejects"))
+            .orderBy("run_id", F.desc("rejects"), "field"))
+
+
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, invalid and loaded counts of one ingest of the whole feed."""
     return metrics.ingest_metrics(validated_feed(feed(spark, data_dir)), (FEED_KEY,))

@@ -125,3 +125,11 @@ def test_validate_split_agrees_with_valid_and_rejects(spark, sf_dir):
     rejects = {r.feed_seq: list(r.errors) for r in feed_jobs.feed_rejects(spark, sf_dir).collect()}
     assert {k for k, (ok, _) in split.items() if ok} == valid
     assert {k: e for k, (ok, e) in split.items() if not ok} == rejects
+
+
+def test_quarantine_by_run_sums_to_the_reason_summary(spark, sf_dir):
+    per_run = feed_jobs.quarantine_by_run(spark, sf_dir).collect()
+    totals = {}
+    for r in per_run:
+        totals[r.field] = totals.get(r.field, 0) + r.rejects
+    assert totals == {r.field: r.rejects for r in feed_jobs.reject_reason_summary(spark, sf_dir).collect()}
