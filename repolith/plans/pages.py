@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from repolith.model import REPO_COLUMNS, REPO_MODEL
 from repolith.operators import metrics
 from repolith.operators import validate as v
-from repolith.session import use_utc
+from repolith.session import spread, use_utc
 from repolith.sources import pages as P
 from repolith.sources.tables import API_PAGES, read_table
 
@@ -52,7 +52,7 @@ def scan_landed(landed: DataFrame) -> PageScan:
 
 def scan(spark: SparkSession, data_dir: str) -> PageScan:
     use_utc(spark)
-    return scan_landed(read_table(spark, data_dir, API_PAGES))
+    return scan_landed(spread(read_table(spark, data_dir, API_PAGES)))
 
 
 def validated_records(records: DataFrame) -> DataFrame:
