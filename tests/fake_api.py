@@ -9,7 +9,9 @@ import json
 class FakeTransport:
     """Serves ``pages`` (page number -> list of records) with scripted failures; sleeping is instant."""
 
-    def __init__(self, pages: dict, failures: dict | None = None, envelope: str = "items"):
+    def __init__(self, pages: dict, failures: dict | None = None, envelope: str = "items",
+                 retry_after: str | None = "7"):
+        self.retry_after = retry_after
         self.pages = {int(k): v for k, v in pages.items()}
         self.failures = {int(k): list(v) for k, v in (failures or {}).items()}
         self.envelope = envelope
@@ -22,7 +24,7 @@ class FakeTransport:
         scripted = self.failures.get(page)
         if scripted:
             status = scripted.pop(0)
-            headers = {"Retry-After": "7"} if status == 429 else {}
+            headers = {"Retry-After": self.retry_after} if status == 429 and self.retry_after else {}
             return status, headers, '{"message":"scripted failure"}'
         records = self.pages.get(page, [])
         body = records if self.envelope == "array" else {self.envelope: records}
