@@ -29,3 +29,8 @@ CHECK_NO_NEGATIVE_STARS_SQL = _check_sql("no_negative_stars")
 CHECK_NO_DUPLICATE_IDS_SQL = _check_sql("no_duplicate_ids")
 CHECK_DATA_FRESHNESS_SQL = _check_sql("data_freshness")
 QUALITY_GATE_SQL = "\nUNION ALL\n".join(_check_sql(n) for n in _CHECKS)
+
+
+def checks_over(table: str) -> str:
+    """The six checks as one UNION ALL over ``table`` (a view or CTE name)."""
+    return "\nUNION ALL\n".join(_check_sql(n).replace("FROM repo_snapshot", f"FROM {table}") for n in _CHECKS)

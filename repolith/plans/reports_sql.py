@@ -22,6 +22,11 @@ def _ratio(places: int) -> str:
     return f"CAST({_round_div(f'{scale} * forks_count', 'stargazers_count')} AS DOUBLE) / {scale}"
 
 
+def silver_cte(source: str = "repo_snapshot") -> str:
+    """The silver rows of ``source`` as a CTE named ``silver``."""
+    return SILVER_CTE.replace("FROM repo_snapshot", f"FROM {source}")
+
+
 SILVER_CTE = f"""
 silver AS (
   SELECT id, name, full_name, description, stargazers_count, forks_count,
@@ -46,8 +51,7 @@ STAR_TIER_SQL = f"WITH {SILVER_CTE} SELECT id, star_tier FROM silver"
 
 REPO_AGE_DAYS_SQL = f"WITH {SILVER_CTE} SELECT id, repo_age_days FROM silver"
 
-LANG_STATS_SQL = f"""
-WITH {SILVER_CTE}
+LANG_STATS_SELECT = f"""
 SELECT language,
        CAST(count(*) AS BIGINT) AS repo_count,
        CAST({_round_div('sum(stargazers_count)', 'count(stargazers_count)')} AS DOUBLE) AS avg_stars,
@@ -57,6 +61,8 @@ SELECT language,
 FROM silver GROUP BY language ORDER BY repo_count DESC
 """
 
+LANG_STATS_SQL = f"WITH {SILVER_CTE} {LANG_STATS_SELECT}"
+
 TOP_REPOS_BY_LANGUAGE_SQL = f"""
 WITH {SILVER_CTE},
 ranked AS (
