@@ -76,12 +76,17 @@ def _bad(f: str) -> str:
     return bad
 
 
-VALIDATED_CTE = f"""
-landed AS (SELECT DISTINCT feed_seq, run_id, page, pos, record FROM repo_feed),
+def validated_cte(landed_sql: str, keys: str) -> str:
+    """CTEs ``landed`` … ``validated``: every landed record with typed ``v_*`` columns and ``errors``.
+
+    ``landed_sql`` must yield the ``keys`` columns and ``record`` (JSON text).
+    """
+    return f"""
+landed AS ({landed_sql}),
 checked AS (SELECT *, CASE WHEN json_valid(record) THEN record END AS j FROM landed),
 parsed AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object FROM checked),
 typed AS (
-  SELECT feed_seq, run_id, page, pos, record, j, is_object,
+  SELECT {keys}, record, j, is_object,
          {", ".join(f"CASE WHEN is_object THEN {_value(f)} END AS v_{f}" for f in FIELDS)}
   FROM parsed),
 validated AS (
@@ -90,6 +95,10 @@ validated AS (
          ELSE ['record'] END AS errors
   FROM typed)"""
 
+
+VALIDATED_CTE = validated_cte("SELECT DISTINCT feed_seq, run_id, page, pos, record FROM repo_feed",
+                              "feed_seq, run_id, page, pos")
+
 _VALID_COLUMNS = "feed_seq, " + ", ".join(f"v_{f} AS {f}" for f in FIELDS)
 
 FEED_VALIDATE_SQL = f"WITH {VALIDATED_CTE} SELECT {_VALID_COLUMNS} FROM validated WHERE len(errors) = 0"

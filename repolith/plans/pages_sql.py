@@ -1,5 +1,7 @@
 """Reference SQL for page-scan and table-rule jobs (DuckDB), over the landed tables as views."""
 
+from repolith.plans import feed_sql
+
 # Per landed page request: any successful attempt (2xx, JSON body, attempt 1..3), the earliest
 # successful response of the lowest successful attempt, and the number of attempt values landed.
 PAGED_SCAN_RETRY_SQL = """
@@ -45,3 +47,76 @@ SELECT id, violations FROM (
   FROM repo_snapshot)
 WHERE len(violations) > 0
 """
+
+_ELEMENTS = ENVELOPE_UNNEST_SQL.strip()
+
+# The paging client's stop rule over the responses in force: first missing page, first failed or
+# empty page, and page 10 on search endpoints; a run that stops at a failed page yields nothing.
+SCAN_CTE = f"""
+r AS (
+  SELECT *, coalesce(status BETWEEN 200 AND 299 AND json_valid(body) AND attempt BETWEEN 1 AND 3, false) AS ok
+  FROM api_pages),
+inforce AS (
+  SELECT run_id, page, max(endpoint) AS endpoint, bool_or(ok) AS ok,
+         (min({{'a': attempt, 't': received_at, 'id': response_id}}) FILTER (WHERE ok)).id AS response_id,
+         (min({{'a': attempt, 't': received_at, 'id': response_id}}) FILTER (WHERE ok)).t AS received_at
+  FROM r WHERE page >= 1 GROUP BY run_id, page),
+elements AS ({_ELEMENTS.replace("WITH ok AS", "WITH ok_bodies AS").replace("FROM ok)", "FROM ok_bodies)")}),
+counts AS (SELECT response_id, count(*) AS n FROM elements GROUP BY response_id),
+status AS (
+  SELECT i.*, CASE WHEN i.ok THEN coalesce(c.n, 0) ELSE 0 END AS n_records
+  FROM inforce i LEFT JOIN counts c ON c.response_id = i.response_id),
+starts AS (SELECT run_id, page FROM status UNION SELECT DISTINCT run_id, 0 FROM status),
+missing AS (
+  SELECT s.run_id, min(s.page + 1) AS first_missing FROM starts s
+  WHERE NOT EXISTS (SELECT 1 FROM status t WHERE t.run_id = s.run_id AND t.page = s.page + 1)
+  GROUP BY s.run_id),
+bad AS (SELECT run_id, min(page) AS first_bad FROM status WHERE NOT ok OR n_records = 0 GROUP BY run_id),
+runs AS (
+  SELECT s.run_id, max(s.endpoint) AS endpoint, any_value(m.first_missing) AS first_missing,
+         any_value(b.first_bad) AS first_bad
+  FROM status s LEFT JOIN missing m ON m.run_id = s.run_id LEFT JOIN bad b ON b.run_id = s.run_id
+  GROUP BY s.run_id),
+stops AS (
+  SELECT runs.*, least(coalesce(first_missing, 1000000000), coalesce(first_bad, 1000000000),
+                       CASE WHEN contains(endpoint, 'search') THEN 11 ELSE 1000000000 END) AS stop_page
+  FROM runs),
+outcomes AS (
+  SELECT st.run_id, st.endpoint, st.stop_page,
+         CASE WHEN contains(st.endpoint, 'search') AND st.stop_page = 11 THEN 'page_cap'
+              WHEN st.stop_page = st.first_bad THEN CASE WHEN p.ok THEN 'empty_page' ELSE 'failed' END
+              ELSE 'missing_page' END AS outcome
+  FROM stops st LEFT JOIN status p ON p.run_id = st.run_id AND p.page = st.stop_page),
+used AS (
+  SELECT s.* FROM status s JOIN outcomes o ON o.run_id = s.run_id
+  WHERE s.page < o.stop_page AND o.outcome <> 'failed'),
+scanned AS (
+  SELECT u.run_id, u.page, e.pos, u.received_at, e.record
+  FROM used u JOIN elements e ON e.response_id = u.response_id)"""
+
+SCAN_RUN_SUMMARY_SQL = f"""
+WITH {SCAN_CTE}
+SELECT o.run_id, o.endpoint, CAST(coalesce(count(u.page), 0) AS INTEGER) AS pages_used,
+       CAST(coalesce(sum(u.n_records), 0) AS BIGINT) AS records, o.outcome
+FROM outcomes o LEFT JOIN used u ON u.run_id = o.run_id
+GROUP BY o.run_id, o.endpoint, o.outcome
+"""
+
+PAGED_API_SCAN_SQL = f"WITH {SCAN_CTE} SELECT run_id, page, pos, record FROM scanned"
+
+_PAGES_VALIDATED = feed_sql.validated_cte("SELECT run_id, page, pos, received_at, record FROM scanned",
+                                          "run_id, page, pos, received_at")
+
+PAGES_TO_VALID_RECORDS_SQL = f"""
+WITH {SCAN_CTE}, {_PAGES_VALIDATED}
+SELECT run_id, page, pos, received_at, {", ".join(f"v_{f} AS {f}" for f in feed_sql.FIELDS)}
+FROM validated WHERE len(errors) = 0
+"""
+
+SCAN_INGEST_METRICS_SQL = f"""
+WITH {SCAN_CTE}, {_PAGES_VALIDATED}
+SELECT CAST(count(*) FILTER (WHERE len(errors) = 0) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE len(errors) > 0) AS BIGINT) AS invalid,
+       CAST(count(*) FILTER (WHERE len(errors) = 0) AS BIGINT) AS loaded
+FROM validated
+"""

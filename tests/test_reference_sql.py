@@ -36,3 +36,9 @@ def test_page_jobs_match_sql(spark, request, which):
     assert_same(actual, expected, label="envelope_unnest")
     assert_same(spark_rows(feed.conform_table(spark, folder)), duck_rows(con, pages_sql.CONFORM_TABLE_SQL),
                 label="conform_table")
+    for name in ("scan_run_summary", "pages_to_valid_records", "scan_ingest_metrics"):
+        assert_same(spark_rows(getattr(pages, name)(spark, folder)),
+                    duck_rows(con, getattr(pages_sql, name.upper() + "_SQL")), label=name)
+    actual = [(r[0], r[1], r[2], _json_key(r[3])) for r in spark_rows(pages.paged_api_scan(spark, folder))]
+    expected = [(r[0], r[1], r[2], _json_key(r[3])) for r in duck_rows(con, pages_sql.PAGED_API_SCAN_SQL)]
+    assert_same(actual, expected, label="paged_api_scan")
