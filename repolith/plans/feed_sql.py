@@ -216,3 +216,20 @@ WITH {VALIDATED_CTE}
 SELECT feed_seq, v_description AS description FROM validated
 WHERE is_object AND ({_t('description')} IS NULL OR {_t('description')} IN ('VARCHAR', 'NULL'))
 """
+
+# Candidate of the incremental feed ingest: valid records since the bookmark, last arrival per id,
+# merged into the stored table.
+FEED_INCREMENTAL_INGEST_SQL = f"""
+WITH {VALIDATED_CTE},
+valid AS (SELECT {_VALID_COLUMNS} FROM validated WHERE len(errors) = 0),
+loaded AS (SELECT * FROM valid WHERE {_BOOKMARK} IS NULL OR updated_at >= {_BOOKMARK}),
+latest AS (SELECT * FROM loaded QUALIFY row_number() OVER (PARTITION BY id ORDER BY feed_seq DESC) = 1)
+SELECT id, {", ".join(FIELDS[1:])} FROM latest
+UNION ALL
+SELECT s.* FROM repo_snapshot s WHERE s.id NOT IN (SELECT id FROM latest)
+"""
+
+# Final tables of the stream jobs equal the batch results.
+STREAM_VALIDATE_QUARANTINE_SQL = FEED_VALIDATE_SQL
+STREAM_INGEST_METRICS_SQL = INGEST_METRICS_PER_RUN_SQL
+FEED_STREAM_UPSERT_SQL = KEYED_UPSERT_SQL

@@ -120,3 +120,30 @@ SELECT CAST(count(*) FILTER (WHERE len(errors) = 0) AS BIGINT) AS valid,
        CAST(count(*) FILTER (WHERE len(errors) = 0) AS BIGINT) AS loaded
 FROM validated
 """
+
+_REPOS_BOOKMARK = (r"""(SELECT TRY_CAST(CASE WHEN regexp_matches(trim(value), '(Z|[+-]\d{2}:\d{2})$') THEN trim(value)
+                   ELSE trim(value) || '+00:00' END AS TIMESTAMPTZ)
+          FROM watermarks WHERE source_key = 'repos_updated_at'
+            AND regexp_full_match(trim(value), '""" + feed_sql._ISO + "'))")
+
+
+def _page_ingest(incremental: bool) -> str:
+    keep = f"WHERE {_REPOS_BOOKMARK} IS NULL OR updated_at >= {_REPOS_BOOKMARK}" if incremental else ""
+    cols = ", ".join(feed_sql.FIELDS[1:])
+    return f"""
+WITH {SCAN_CTE}, {_PAGES_VALIDATED},
+valid AS (SELECT run_id, page, pos, received_at, {", ".join(f"v_{f} AS {f}" for f in feed_sql.FIELDS)}
+          FROM validated WHERE len(errors) = 0),
+loaded AS (SELECT * FROM valid {keep}),
+latest AS (SELECT * FROM loaded
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, pos DESC, run_id DESC) = 1)
+SELECT id, {cols} FROM latest
+UNION ALL
+SELECT s.* FROM repo_snapshot s WHERE s.id NOT IN (SELECT id FROM latest)
+"""
+
+
+# Candidate tables of the nightly page ingest: valid scanned records (since the bookmark, or all),
+# last arrival per id by response time, position and run, merged into the stored table.
+INGEST_RUN_SQL = _page_ingest(incremental=True)
+INGEST_FULL_REFRESH_SQL = _page_ingest(incremental=False)

@@ -124,3 +124,18 @@ SELECT source_key,
                                ELSE trim(value) || '+00:00' END AS TIMESTAMPTZ) END AS value
 FROM watermarks
 """
+
+# Read-backs of the sinks: the silver table of the medallion run, the lang_stats dataset, the
+# twice-written snapshot, and the CSV export as text (NULL and '' both read back as NULL).
+MEDALLION_TRANSFORMS_SQL = SILVER_ENRICH_SQL
+PARQUET_SCAN_SQL = LANG_STATS_SQL
+PARQUET_OVERWRITE_SQL = "SELECT * FROM repo_snapshot"
+
+_TEXT = ("name", "full_name", "description", "language", "html_url")
+CSV_EXPORT_SQL = "SELECT " + ", ".join(
+    [f"CAST(id AS VARCHAR) AS id"]
+    + [f"nullif({c}, '') AS {c}" if c in _TEXT else
+       (f"strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') AS {c}" if c.endswith("_at")
+        else f"CAST({c} AS VARCHAR) AS {c}")
+       for c in ("name", "full_name", "description", "stargazers_count", "forks_count", "language",
+                 "created_at", "updated_at", "html_url")]) + " FROM repo_snapshot"

@@ -42,3 +42,18 @@ def test_page_jobs_match_sql(spark, request, which):
     actual = [(r[0], r[1], r[2], _json_key(r[3])) for r in spark_rows(pages.paged_api_scan(spark, folder))]
     expected = [(r[0], r[1], r[2], _json_key(r[3])) for r in duck_rows(con, pages_sql.PAGED_API_SCAN_SQL)]
     assert_same(actual, expected, label="paged_api_scan")
+
+
+def test_pipeline_outputs_match_sql(spark, sf_dir):
+    from repolith.plans import feed_sql, ingest, outputs, reports_sql
+
+    con = duck_for(sf_dir)
+    cases = {
+        "ingest_run": (ingest.ingest_run, pages_sql.INGEST_RUN_SQL),
+        "ingest_full_refresh": (ingest.ingest_full_refresh, pages_sql.INGEST_FULL_REFRESH_SQL),
+        "feed_incremental_ingest": (ingest.feed_incremental_ingest, feed_sql.FEED_INCREMENTAL_INGEST_SQL),
+        "medallion_transforms": (outputs.medallion_transforms, reports_sql.MEDALLION_TRANSFORMS_SQL),
+        "csv_export": (outputs.csv_export, reports_sql.CSV_EXPORT_SQL),
+    }
+    for name, (job, sql) in cases.items():
+        assert_same(spark_rows(job(spark, sf_dir)), duck_rows(con, sql), label=name)
