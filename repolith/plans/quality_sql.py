@@ -34,3 +34,8 @@ QUALITY_GATE_SQL = "\nUNION ALL\n".join(_check_sql(n) for n in _CHECKS)
 def checks_over(table: str) -> str:
     """The six checks as one UNION ALL over ``table`` (a view or CTE name)."""
     return "\nUNION ALL\n".join(_check_sql(n).replace("FROM repo_snapshot", f"FROM {table}") for n in _CHECKS)
+
+
+CHECK_CUSTOM_SQL = ("SELECT 'no_future_updates' AS name, CAST(v AS BIGINT) AS value, (v = 0) AS passed, "
+                    "'updated_at lies after the reporting time' AS message FROM (SELECT count(*) FROM repo_snapshot "
+                    "WHERE updated_at > TIMESTAMPTZ '2024-01-31 00:00:00+00') AS t(v)")

@@ -17,7 +17,7 @@ SCHEMA = "id bigint, name string, stargazers_count bigint, updated_at timestamp"
 
 @pytest.mark.parametrize("name", ["check_row_count", "check_no_null_names", "check_no_null_stars",
                                   "check_no_negative_stars", "check_no_duplicate_ids", "check_data_freshness",
-                                  "quality_gate"])
+                                  "quality_gate", "check_custom"])
 def test_checks_match_reference_sql(spark, sf_dir, duck, name):
     actual = spark_rows(getattr(quality_jobs, name)(spark, sf_dir))
     assert_same(actual, duck_rows(duck, getattr(quality_sql, name.upper() + "_SQL")), label=name)
