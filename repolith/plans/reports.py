@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolith.functions import derived
@@ -108,7 +108,7 @@ def star_threshold_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four stored-table reports as one table: report name, position, row as JSON.
+    """The four stored-table reports as one table: report name, position (1, 2, ...), row as JSON.
 
     Each report keeps its own order in ``position``; the bronze table is read
     once per report, column-pruned to what that report needs.
@@ -122,7 +122,9 @@ def analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     out = None
     for name, df in parts.items():
-        rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
-        numbered = rows.withColumn("position", F.monotonically_increasing_id())
+        rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"),
+                         F.monotonically_increasing_id().alias("_order"))
+        # Each report holds at most a few dozen rows, so numbering them in one window is cheap.
+        numbered = rows.withColumn("position", F.row_number().over(Window.orderBy("_order"))).drop("_order")
         out = numbered if out is None else out.unionByName(numbered)
     return out.select("report", "position", "row")
