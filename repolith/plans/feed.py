@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolith.model import DATETIME, INT, REPO_COLUMNS, REPO_MODEL, STR, Field, RecordModel
+from repolith.functions.text import clean_description as clean_text
+from repolith.functions.text import strip_unicode
 from repolith.operators import enrich, incremental, merge, metrics, quality, reports
+from repolith.operators.conform import violations
 from repolith.operators import validate as v
 from repolith.plans.reports import snapshot
 from repolith.session import as_of_column, new_run_dir, spread, use_utc
@@ -84,8 +87,6 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and full names without Unicode whitespace at either end."""
-    from repolith.functions.text import strip_unicode
-
     parsed = v.extract_members(v.parse_json_text(feed(spark, data_dir), "record"))
     rows = parsed.filter(F.col(v.IS_OBJECT) & (v.member_type("name") == "STRING"))
     return rows.select(
@@ -97,12 +98,10 @@ def strip_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptions stripped, then cut to 500 code points; other description types are left out."""
-    from repolith.functions.text import clean_description as clean
-
     parsed = v.extract_members(v.parse_json_text(feed(spark, data_dir), "record"))
     kind = v.member_type("description")
     rows = parsed.filter(F.col(v.IS_OBJECT) & (kind.isNull() | kind.isin("STRING", "VOID")))
-    return rows.select(FEED_KEY, clean(v.member_text("description")).alias("description")).dropDuplicates([FEED_KEY])
+    return rows.select(FEED_KEY, clean_text(v.member_text("description")).alias("description")).dropDuplicates([FEED_KEY])
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +186,6 @@ def candidate_quality_gate(spark: SparkSession, data_dir: str, as_of: str | date
 
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows breaking the table rules (required names, length limits), with the rules broken."""
-    from repolith.operators.conform import violations
-
     return violations(snapshot(spark, data_dir))
 
 

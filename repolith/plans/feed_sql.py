@@ -233,3 +233,10 @@ SELECT s.* FROM repo_snapshot s WHERE s.id NOT IN (SELECT id FROM latest)
 STREAM_VALIDATE_QUARANTINE_SQL = FEED_VALIDATE_SQL
 STREAM_INGEST_METRICS_SQL = INGEST_METRICS_PER_RUN_SQL
 FEED_STREAM_UPSERT_SQL = KEYED_UPSERT_SQL
+
+# The ten declared members of each object record as JSON text; compare as parsed JSON.
+SCHEMA_PROJECT_SQL = f"""
+WITH {VALIDATED_CTE}
+SELECT feed_seq, {", ".join(f"CASE WHEN {_t(f)} <> 'NULL' THEN CAST(json_extract(j, '$.{f}') AS VARCHAR) END AS {f}" for f in FIELDS)}
+FROM validated WHERE is_object
+"""

@@ -147,3 +147,14 @@ SELECT s.* FROM repo_snapshot s WHERE s.id NOT IN (SELECT id FROM latest)
 # last arrival per id by response time, position and run, merged into the stored table.
 INGEST_RUN_SQL = _page_ingest(incremental=True)
 INGEST_FULL_REFRESH_SQL = _page_ingest(incremental=False)
+
+# Scanned records failing the record rules, with the fields at fault; compare record as parsed JSON.
+PAGES_REJECTS_SQL = f"""
+WITH {SCAN_CTE}, {_PAGES_VALIDATED}
+SELECT run_id, page, pos,
+       CASE WHEN is_object AND json_type(j, '$.id') IS NOT NULL AND json_type(j, '$.id') <> 'NULL'
+            THEN CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id')
+                      ELSE CAST(json_extract(j, '$.id') AS VARCHAR) END END AS id,
+       errors, record
+FROM validated WHERE len(errors) > 0
+"""

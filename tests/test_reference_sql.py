@@ -57,3 +57,18 @@ def test_pipeline_outputs_match_sql(spark, sf_dir):
     }
     for name, (job, sql) in cases.items():
         assert_same(spark_rows(job(spark, sf_dir)), duck_rows(con, sql), label=name)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_json_text_jobs_match_sql(spark, request, which):
+    from repolith.plans import feed_sql
+
+    folder = request.getfixturevalue(which)
+    con = duck_for(folder)
+    key = lambda v: None if v is None else _json_key(v)
+    actual = [(r[0], *map(key, r[1:])) for r in spark_rows(feed.schema_project(spark, folder))]
+    expected = [(r[0], *map(key, r[1:])) for r in duck_rows(con, feed_sql.SCHEMA_PROJECT_SQL)]
+    assert_same(actual, expected, label="schema_project")
+    actual = [(*r[:5], _json_key(r[5])) for r in spark_rows(pages.pages_rejects(spark, folder))]
+    expected = [(*r[:5], _json_key(r[5])) for r in duck_rows(con, pages_sql.PAGES_REJECTS_SQL)]
+    assert_same(actual, expected, label="pages_rejects")
