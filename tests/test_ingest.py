@@ -32,6 +32,7 @@ def test_passing_gate_publishes_then_advances(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
     result = ingest.feed_ingest(spark, sf_dir, full_refresh=True, store_root=root)
     assert result.published
+    assert result.bookmark_before == feed_jobs.feed_bookmark(spark, sf_dir)
     store = ingest.RepoStore(spark, root)
     assert store.repos.current_path() == result.paths["candidate"]
     assert _rows(store.table()) == _rows(feed_jobs.keyed_upsert(spark, sf_dir))
@@ -73,6 +74,7 @@ def test_page_ingest_candidate_is_scan_filter_merge(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
     result = ingest.pages_ingest(spark, sf_dir, store_root=root)
     since = result.bookmark_before
+    assert since is not None
     scanned = pages.pages_to_valid_records(spark, sf_dir)
     loaded = scanned.filter(F.col("updated_at") >= F.lit(since)) if since else scanned
     winners = merge.last_write_wins(loaded, "id", order=("received_at", "pos", "run_id"), columns=REPO_COLUMNS[1:])
