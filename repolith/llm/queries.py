@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repolith.llm import neardup
+from repolith.llm import neardup, substring
 from repolith.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur more than once."""
+    found = substring.remove_repeats(read_table(spark, data_dir, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

@@ -70,14 +70,20 @@ def word_hashes(data: bytes) -> np.ndarray:
     return mix(np.add.reduceat(values * _powers(_BASES[0], int(gaps.max()))[place], starts))
 
 
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, family: int = 0) -> np.ndarray:
+    """One 64-bit hash for each span of word hashes, equal for equal spans wherever they stand."""
+    base = _BASES[family]
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words)), dtype=np.uint64)))
+    back = _powers(pow(base, -1, 1 << 64), len(words) + 1)
+    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
 def ngram_hashes(words: np.ndarray, n: int, family: int = 0) -> np.ndarray:
     """One 64-bit hash for each run of ``n`` word hashes; empty if there are fewer words."""
     if len(words) < n:
         return np.empty(0, dtype=np.uint64)
-    base = _BASES[family]
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words)), dtype=np.uint64)))
-    back = _powers(pow(base, -1, 1 << 64), len(words) - n + 1)
-    return mix((total[n:] - total[:-n]) * back + np.uint64(n))
+    starts = np.arange(len(words) - n + 1)
+    return span_hashes(words, starts, starts + n, family)
 
 
 def shingles(data: bytes, n: int) -> np.ndarray:
