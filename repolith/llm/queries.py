@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolith.llm import decontaminate, neardup, pii, substring
+from repolith.llm import decontaminate, neardup, pii, quality, substring
 from repolith.sources.tables import read_table
 
 
@@ -42,3 +42,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(plain.cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, by a model that has not seen the held-out third of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = quality.with_quality(docs.select("doc_id", "text"), model, "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
