@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolith.llm import decontaminate, neardup, pii, quality, substring
+from repolith.llm import decontaminate, mixing, neardup, pii, quality, substring
 from repolith.sources.tables import read_table
 
 
@@ -51,3 +51,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = quality.with_quality(docs.select("doc_id", "text"), model, "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of each document, sources weighing 5, 2 and 1 in turn."""
+    mix = mixing.plan_mix(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, passes=2)
+    taken = mix.pieces.groupBy("source_no", "start").agg(F.sum("n_words").alias("words"))
+    return mix.documents.join(taken, ["source_no", "start"], "left").select(
+        "doc_id",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        F.when(F.col("size") > 0, F.coalesce("words", F.lit(0))).otherwise(0).alias("taken"),
+    )
