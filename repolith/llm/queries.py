@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolith.llm import decontaminate, mixing, neardup, pii, quality, substring
+from repolith.llm import decontaminate, licenses, likelihood, mixing, neardup, pii, quality, substring, tokens, topk
 from repolith.sources.tables import read_table
 
 
@@ -65,3 +67,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "target",
         F.when(F.col("size") > 0, F.coalesce("words", F.lit(0))).otherwise(0).alias("taken"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = tokens.with_token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 512).alias("over_limit"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return topk.top_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document, by models that have not seen the held-out seventh."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = likelihood.score_texts(read_table(spark, data_dir, "documents"), ~held_out, path)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
