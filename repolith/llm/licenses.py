@@ -80,7 +80,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None
     are the lines of a text and its paragraphs of several lines, set apart by
     blank lines; notice_no counts them, lines first. A notice has the licence
     of its most similar template, at ``least`` or above, ties to the smaller
-    license_id. Texts without such a notice, null and empty ones give no row;
+    license_id; a paragraph that adds little to a matching line matches too. Texts without such a notice, null and empty ones give no row;
     repeated rows give their rows once; a notice needs two words.
     """
     templates = TEMPLATES if templates is None else templates
