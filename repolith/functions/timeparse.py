@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or a space, time with an optional fraction of up to six digits,
 # then an optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Epoch numbers above this magnitude are milliseconds, below it seconds.
 EPOCH_MILLIS_THRESHOLD = 2e10

@@ -106,14 +106,15 @@ def check(table: DataFrame, name: str, value: Column | str, condition: Callable[
           message: str, spark: SparkSession | None = None) -> DataFrame:
     """A caller-defined check: ``value`` is an aggregate Column over ``table`` or a scalar SQL query.
 
-    ``condition`` maps the scalar Column to a boolean Column. Returns one report row.
+    ``condition`` maps the scalar Column, uncut, to a boolean Column. Returns one
+    report row, whose ``value`` is the whole part.
     """
     if isinstance(value, str):
         session = spark or table.sparkSession
         scalar = session.sql(value)
-        values = scalar.select(F.col(scalar.columns[0]).cast("bigint").alias("v"))
+        values = scalar.select(F.col(scalar.columns[0]).alias("v"))
     else:
-        values = table.agg(value.cast("bigint").alias("v"))
+        values = table.agg(value.alias("v"))
     return _as_report(values, (CheckSpec(name, "v", condition, message),)).drop("_ordinal")
 
 

@@ -28,8 +28,10 @@ DOC = "_doc"
 IS_OBJECT = "_is_object"
 ERRORS = "errors"
 RECORD_ERROR = "record"
+_PARTS = "_parts"
+_END = "#end"
 
-_INT_TEXT = r"^[+-]?\d+(\.0*)?$"
+_INT_TEXT = r"^[+-]?\d+(\.0*)?\z"
 _INT_PART = r"^([+-]?\d+)"
 # JSON insignificant whitespace, then the opening brace of an object.
 _OBJECT_TEXT = r"^[ \t\n\r]*\{"
@@ -47,9 +49,22 @@ def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def parse_strict(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Bind the VARIANT of a JSON text to ``name``; NULL if the text is anything but one JSON value.
+
+    The parser itself ignores what follows the first value. So the text is
+    read as the first element of an array that ends in a mark.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    parts = evaluate_once(df, _PARTS, F.try_variant_get(framed, "$", "array<variant>"))
+    mark = F.try_variant_get(F.get(_PARTS, F.lit(1)), "$", "string")
+    whole = (F.size(_PARTS) == 2) & (mark == _END)
+    return evaluate_once(parts, name, F.when(whole, F.get(_PARTS, F.lit(0)))).drop(_PARTS)
+
+
 def parse_json_text(df: DataFrame, text_col: str = "record") -> DataFrame:
     """Add the parsed record (VARIANT, NULL when not JSON) and an is-object flag."""
-    parsed = evaluate_once(df, DOC, F.try_parse_json(F.col(text_col)))
+    parsed = parse_strict(df, DOC, F.col(text_col))
     return parsed.withColumn(
         IS_OBJECT, F.coalesce(F.col(DOC).isNotNull() & F.col(text_col).rlike(_OBJECT_TEXT), F.lit(False)))
 
@@ -127,7 +142,7 @@ def extract_members(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame
     return typed.withColumns(texts)
 
 
-def _value(f: Field) -> Column:
+def _coerced(f: Field) -> Column:
     raw, typ, text = F.col(MEMBERS)[f.name], F.col(_t(f.name)), F.col(_s(f.name))
     if f.kind == STR:
         value = text
@@ -137,6 +152,11 @@ def _value(f: Field) -> Column:
         value = _coerce_datetime(raw, typ, text)
     else:
         raise ValueError(f.kind)
+    return value
+
+
+def _value(f: Field) -> Column:
+    value = _coerced(f)
     for clean in f.post:
         value = clean(value)
     return F.when(F.col(IS_OBJECT), value.cast(f.spark_type))
@@ -148,6 +168,12 @@ def _failed(f: Field) -> Column:
     failed = present & value.isNull()
     if f.required:
         failed = failed | ~present
+    else:
+        # A null that a cleaner made of a good value is a valid missing value.
+        if f.pre:
+            failed = failed & ~((typ == "STRING") & F.col(_s(f.name)).isNull())
+        if f.post:
+            failed = failed & _coerced(f).isNull()
     if f.max_length is not None:
         failed = failed | F.coalesce(F.length(value) > f.max_length, F.lit(False))
     return failed

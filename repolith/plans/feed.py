@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolith.model import DATETIME, INT, REPO_COLUMNS, REPO_MODEL, STR, Field, RecordModel
-from repolith.functions.text import clean_description as clean_text
 from repolith.functions.text import strip_unicode
 from repolith.operators import enrich, incremental, merge, metrics, quality, reports
 from repolith.operators.conform import violations
 from repolith.operators import validate as v
 from repolith.plans.reports import snapshot
-from repolith.session import as_of_column, new_run_dir, spread, use_utc
+from repolith.session import as_of_column, new_run_dir, use_utc
 from repolith.sources.tables import REPO_FEED, WATERMARKS, read_table
 
 FEED_BOOKMARK = "repo_feed_updated_at"
@@ -29,7 +28,7 @@ FEED_KEY = "feed_seq"
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, data_dir, REPO_FEED))
+    return read_table(spark, data_dir, REPO_FEED)
 
 
 def validated_feed(landed: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
@@ -101,7 +100,7 @@ def clean_description(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = v.extract_members(v.parse_json_text(feed(spark, data_dir), "record"))
     kind = v.member_type("description")
     rows = parsed.filter(F.col(v.IS_OBJECT) & (kind.isNull() | kind.isin("STRING", "VOID")))
-    return rows.select(FEED_KEY, clean_text(v.member_text("description")).alias("description")).dropDuplicates([FEED_KEY])
+    return rows.select(FEED_KEY, v.member_text("description").alias("description")).dropDuplicates([FEED_KEY])
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +157,8 @@ def feed_bookmark(spark: SparkSession, data_dir: str, key: str = FEED_BOOKMARK)
 def incremental_filter(spark: SparkSession, data_dir: str, full_refresh: bool = False) -> DataFrame:
     """Valid feed rows updated at or after the feed's bookmark (all rows on a full refresh)."""
     since = None if full_refresh else feed_bookmark(spark, data_dir)
-    return incremental.incremental_filter(feed_validate(spark, data_dir), since, full_refresh)
+    rows = valid_rows(validated_feed(feed(spark, data_dir)), dedupe=False)
+    return incremental.incremental_filter(rows, since, full_refresh).dropDuplicates([FEED_KEY])
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,15 +173,20 @@ def feed_to_lang_stats(spark: SparkSession, data_dir: str, as_of: str | datetime
     return reports.language_stats(silver)
 
 
-def candidate_quality_gate(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
+def candidate_quality_gate(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None,
+                           raise_on_failure: bool = True) -> DataFrame:
     """The six checks over the merged candidate table (before it may be published).
 
     The candidate is staged as a Parquet table in a fresh run folder first,
     so the two check aggregates read it instead of each recomputing the merge.
+    Raises one error naming every failed check, unless told only to report.
     """
     staged = f"{new_run_dir(spark, 'candidate_checks')}/candidate"
     merged_table(spark, data_dir).write.parquet(staged)
-    return quality.quality_report(spark.read.parquet(staged), as_of_column(spark, as_of))
+    report = quality.quality_report(spark.read.parquet(staged), as_of_column(spark, as_of))
+    if raise_on_failure:
+        quality.enforce(report)
+    return report
 
 
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,13 +46,13 @@ def check_data_freshness(spark: SparkSession, data_dir: str, as_of: str | dateti
 
 
 def quality_gate(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None,
-                 raise_on_failure: bool = False) -> DataFrame:
+                 raise_on_failure: bool = True) -> DataFrame:
     """All six checks over the stored table.
 
-    The report is always computed in full. With ``raise_on_failure`` the job
-    then ends in one :class:`~repolith.operators.quality.QualityCheckError`
-    naming every failed check and its value; otherwise failures are logged
-    and the report is returned for the caller to act on.
+    The report is always computed in full. The job then ends in one
+    :class:`~repolith.operators.quality.QualityCheckError` naming every failed
+    check and its value, if there is one. Without ``raise_on_failure`` the
+    report is returned for the caller to act on.
     """
     report = q.quality_report(snapshot(spark, data_dir), as_of_column(spark, as_of))
     if raise_on_failure:

@@ -122,7 +122,7 @@ def analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     out = None
     for name, df in parts.items():
-        rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"),
+        rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
                          F.monotonically_increasing_id().alias("_order"))
         # Each report holds at most a few dozen rows, so numbering them in one window is cheap.
         numbered = rows.withColumn("position", F.row_number().over(Window.orderBy("_order"))).drop("_order")

@@ -6,27 +6,25 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from repolith.functions.timeparse import parse_iso_utc
 
-# Reporting time used when a job is given none and the session sets no
-# ``repolith.as_of``: the end of the January 2024 fetch window that the landed
-# repository tables cover.
-DEFAULT_AS_OF = "2024-01-31 00:00:00"
 AS_OF_CONF = "repolith.as_of"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Show and collect timestamps in UTC; all parsing here is zone-independent already."""
+    """Show and collect timestamps in UTC, and read JSON objects that repeat a member name (the last one counts)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def as_of_text(spark: SparkSession, as_of: str | datetime | None = None) -> str:
+    """The given reporting time, else that of the session conf ``repolith.as_of``, else now."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_CONF, None) or datetime.now(timezone.utc)
     if isinstance(as_of, datetime):
         if as_of.tzinfo is not None:
             as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
@@ -66,17 +64,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the work root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than task slots over all of them.
-
-    Parsing and validating JSON is CPU-bound; a landed table held in a single
-    row group would otherwise be parsed by one task. A large table already
-    scans in many more partitions than there are slots and is left as it is,
-    so this adds no shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

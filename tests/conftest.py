@@ -36,6 +36,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", work)
         .config("spark.sql.adaptive.enabled", "true")
+        .config("repolith.as_of", "2024-01-31 00:00:00")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
+from repolith.operators.quality import QualityCheckError
 from repolith.operators import incremental
 from repolith.plans import feed as feed_jobs
 from repolith.plans import ingest
@@ -19,7 +22,9 @@ def test_failed_gate_leaves_table_and_bookmark(spark, sf_dir):
     store = ingest.RepoStore(spark, root)
     store.initialize(sf_dir)
     before_path, before_mark = store.repos.current_path(), store.bookmark(feed_jobs.FEED_BOOKMARK)
-    result = ingest.feed_ingest(spark, sf_dir, store_root=root)
+    with pytest.raises(QualityCheckError):
+        ingest.feed_ingest(spark, sf_dir, store_root=root)
+    result = ingest.feed_ingest(spark, sf_dir, store_root=root, raise_on_failure=False)
     assert not result.published and result.failures
     assert store.repos.current_path() == before_path
     assert store.bookmark(feed_jobs.FEED_BOOKMARK) == before_mark
@@ -72,7 +77,7 @@ def test_page_ingest_candidate_is_scan_filter_merge(spark, sf_dir):
     from repolith.plans import pages
 
     root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
-    result = ingest.pages_ingest(spark, sf_dir, store_root=root)
+    result = ingest.pages_ingest(spark, sf_dir, store_root=root, raise_on_failure=False)
     since = result.bookmark_before
     assert since is not None
     scanned = pages.pages_to_valid_records(spark, sf_dir)

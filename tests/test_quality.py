@@ -19,7 +19,8 @@ SCHEMA = "id bigint, name string, stargazers_count bigint, updated_at timestamp"
                                   "check_no_negative_stars", "check_no_duplicate_ids", "check_data_freshness",
                                   "quality_gate", "check_custom"])
 def test_checks_match_reference_sql(spark, sf_dir, duck, name):
-    actual = spark_rows(getattr(quality_jobs, name)(spark, sf_dir))
+    report_only = {"raise_on_failure": False} if name == "quality_gate" else {}
+    actual = spark_rows(getattr(quality_jobs, name)(spark, sf_dir, **report_only))
     assert_same(actual, duck_rows(duck, getattr(quality_sql, name.upper() + "_SQL")), label=name)
 
 
@@ -27,7 +28,7 @@ def test_checks_match_reference_sql_on_odd_tables(spark, odd_dir):
     from tests.conftest import duck_for
 
     con = duck_for(odd_dir)
-    actual = spark_rows(quality_jobs.quality_gate(spark, odd_dir))
+    actual = spark_rows(quality_jobs.quality_gate(spark, odd_dir, raise_on_failure=False))
     assert_same(actual, duck_rows(con, quality_sql.QUALITY_GATE_SQL), label="quality_gate")
 
 
