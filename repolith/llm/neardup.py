@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolith.llm.components import components
-from repolith.llm.staging import stage
+from repolith.llm.staging import stage, unstage
 from repolith.llm.words import encode, mix, shingles
 
 #: 30 bands of 5 rows miss a pair at similarity 0.8 with a chance of 7 in a million, at 0.85 of 2 in 100 million.
@@ -139,6 +139,7 @@ def _rest(crowded: DataFrame, labels: DataFrame, sets: DataFrame, percent: int)
         .select("doc", "label", "size", "stray", (F.col("size") - F.col("place")).alias("left"), F.col("item.token").alias("token"))
     )
     heads = stage(heads, "heads")
+    unstage(members, open_buckets, docs, tokens, counts)
     one, two = heads.where("stray").alias("one"), heads.alias("two")
     most = F.least("one.left", "two.left") * (100 + percent)
     return (
@@ -188,7 +189,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = crowded.where("doc <> hub").where(near_size).select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
     links = stage(_confirm(pairs, sets, percent), "hub-links")
     labels = components(links)
-    more = stage(_confirm(stage(_rest(crowded, labels, sets, percent), "open-pairs"), sets, percent), "open-links")
+    pairs = stage(_rest(crowded, labels, sets, percent), "open-pairs")
+    more = stage(_confirm(pairs, sets, percent), "open-links")
+    unstage(crowded, sets, pairs)
     if not more.isEmpty():
         labels = components(links.union(more))
     named = stage(

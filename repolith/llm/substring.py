@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolith.llm.staging import stage
+from repolith.llm.staging import stage, unstage
 from repolith.llm.words import encode, ngram_hashes, span_hashes, word_hashes
 
 _STRETCH = "doc_id long, text_hash long, run long, stretch long, first int, last int"
@@ -26,33 +26,43 @@ _STRETCH = "doc_id long, text_hash long, run long, stretch long, first int, last
 _CHUNK = 65_536
 
 
-def stretches(words: np.ndarray, window: int, length: int) -> tuple[np.ndarray, ...]:
-    """Hash of the run, hash of the stretch, first and last window start, for each stretch of windows."""
+def stretches(parts: list[np.ndarray], window: int, length: int) -> tuple[np.ndarray, ...]:
+    """Stretches of windows that share their run, in many word arrays at once.
+
+    Returns the hash of the run, the hash of the stretch, the number of the
+    array it is in, and its first and last window start there.
+    """
+    sizes = np.array([len(part) for part in parts])
+    words = np.concatenate(parts)
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    starts = np.flatnonzero(owner[: len(words) - window + 1] == owner[window - 1 :]) if len(words) >= window else owner[:0]
+    if not len(starts):
+        none = np.empty(0, np.uint64)
+        return none, none, starts, starts, starts
     runs = ngram_hashes(words, length)
     width = window - length + 1
-    parts = []
+    chosen = []
     for at in range(0, len(runs) - width + 1, _CHUNK):
         view = np.lib.stride_tricks.sliding_window_view(runs[at : at + _CHUNK + width - 1], width)
-        parts.append(view.argmin(axis=1) + np.arange(at, at + len(view)))
-    chosen = np.concatenate(parts)
-    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
-    last = np.append(first[1:], len(chosen)) - 1
-    place = (chosen[first] - first).astype(np.uint64)
-    return runs[chosen[first]], span_hashes(words, first, last + window, 1) + place, first, last
-
-
-def _rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """Table rows of (doc_id, text_hash, offset, arrays) per text or segment."""
-    if not found:
-        return
-    sizes = [len(x[3][0]) for x in found]
-    runs, whole, first, last = (np.concatenate([x[3][i] for x in found]) for i in range(4))
-    at = np.repeat([x[2] for x in found], sizes)
-    back = pa.array(np.repeat(np.arange(len(found)), sizes))
-    yield pa.RecordBatch.from_arrays(
+        chosen.append(view.argmin(axis=1) + np.arange(at, at + len(view)))
+    chosen = np.concatenate(chosen)[starts]
+    owner = owner[starts]
+    opens = np.flatnonzero(np.append(True, (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1])))
+    first, last = starts[opens], starts[np.append(opens[1:], len(starts)) - 1]
+    chosen, owner = chosen[opens], owner[opens]
+    whole = span_hashes(words, first, last + window, 1) + (chosen - first).astype(np.uint64)
+    offset = (np.cumsum(sizes) - sizes)[owner]
+    return runs[chosen], whole, owner, first - offset, last - offset
+
+
+def _rows(batch: pa.RecordBatch, parts: list[np.ndarray], offsets: np.ndarray, window: int, length: int) -> pa.RecordBatch:
+    """Stretches in the word arrays of a batch's rows, which begin at ``offsets`` of their texts."""
+    runs, whole, owner, first, last = stretches(parts, window, length)
+    at = offsets[owner]
+    return pa.RecordBatch.from_arrays(
         [
-            pa.array([x[0] for x in found], pa.int64()).take(back),
-            pa.array([x[1] for x in found], pa.int64()).take(back),
+            batch.column("doc_id").take(pa.array(owner)),
+            batch.column("text_hash").take(pa.array(owner)),
             pa.array(runs.view(np.int64)),
             pa.array(whole.view(np.int64)),
             pa.array((first + at).astype(np.int32)),
@@ -65,13 +75,10 @@ def _rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
 def _of_texts(docs: DataFrame, window: int, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                found = []
-                for doc_id, key, text in zip(*(c.slice(at, 512) for c in batch.columns), strict=True):
-                    words = word_hashes(encode(text.as_py()))
-                    if len(words) >= window:
-                        found.append((doc_id.as_py(), key.as_py(), 0, stretches(words, window, length)))
-                yield from _rows(found)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                words = [word_hashes(encode(text.as_py())) for text in part.column("text")]
+                yield _rows(part, words, np.zeros(len(words), np.int64), window, length)
 
     return docs.mapInArrow(find, _STRETCH)
 
@@ -80,11 +87,9 @@ def _of_segments(segments: DataFrame, window: int, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
-                found = []
-                for doc_id, key, offset, words in zip(*(c.slice(at, 4096) for c in batch.columns), strict=True):
-                    words = np.frombuffer(words.as_py(), dtype=np.uint64)
-                    found.append((doc_id.as_py(), key.as_py(), offset.as_py(), stretches(words, window, length)))
-                yield from _rows(found)
+                part = batch.slice(at, 4096)
+                words = [np.frombuffer(data, np.uint64) for data in part.column("words").to_pylist()]
+                yield _rows(part, words, part.column("offset").to_numpy(), window, length)
 
     return segments.mapInArrow(find, _STRETCH)
 
@@ -138,13 +143,14 @@ def _narrow(segments: DataFrame, undecided: DataFrame, window: int) -> DataFrame
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Ranges (first, last) of starts of the windows that occur more than once, by doc_id and text_hash."""
-    lengths = [-(-window // 4), -(-window // 2), window]
+    lengths = [-(-window // 4), -(-window // 2), window]  # each about twice the one before
     settled = None
     segments = None
     for length in lengths:
         rows = _of_texts(docs, window, length) if segments is None else _of_segments(segments, window, length)
         rows = stage(rows, "stretches")
         if length == window:
+            unstage(segments)
             counts = rows.groupBy("run", "stretch").count().where("count > 1").select("run", "stretch")
             done = rows.join(stage(counts, "repeated-runs"), ["run", "stretch"], "left_semi")
             return settled.union(done.select("doc_id", "text_hash", "first", "last"))
@@ -154,13 +160,17 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             .where("n > 1")
             .select("run", (F.col("low") == F.col("high")).alias("alike"))
         )
-        judged = rows.join(stage(counts, "repeated-runs"), "run").select("doc_id", "text_hash", "first", "last", "alike")
-        judged = stage(judged, "judged")
+        counts = stage(counts, "repeated-runs")
+        judged = stage(rows.join(counts, "run").select("doc_id", "text_hash", "first", "last", "alike"), "judged")
+        unstage(rows, counts)
         done = judged.where("alike").drop("alike")
         settled = done if settled is None else settled.union(done)
         undecided = judged.where("not alike").drop("alike")
-        segments = _segments(docs, _ranges(undecided), window) if segments is None else _narrow(segments, undecided, window)
-        segments = stage(segments, "segments")
+        if segments is None:
+            segments = stage(_segments(docs, _ranges(undecided), window), "segments")
+        else:
+            wider, segments = segments, stage(_narrow(segments, undecided, window), "segments")
+            unstage(wider)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -171,8 +181,10 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns doc_id, n_words, n_removed and kept_text, the remaining words
     joined by one space, one row per input row. A null or empty text has no
     words; texts shorter than the window stay whole; repeated rows are
-    occurrences of each other's passages.
+    occurrences of each other's passages. ``window`` is two words or more.
     """
+    if window < 2:
+        raise ValueError("a passage has two words at least")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     ranges = _ranges(repeated_windows(docs, window))
 
