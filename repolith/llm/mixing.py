@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolith.llm.staging import stage
+from repolith.llm.staging import stage, unstage
 from repolith.llm.words import WORD
 
 #: Most sources a mix may have; their sizes and targets are held by the driver and sent to every task.
@@ -152,6 +152,7 @@ def plan_mix(
     )
     named = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     documents = stage(_streams(named), "streams")
+    unstage(sized)
     begin = F.col("start") + F.col("pass_no") * F.col("source_size")
     pieces = (
         documents.where("size > 0")
