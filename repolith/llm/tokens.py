@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this family split a text before merging.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of ASCII characters alone, which the standard library splits faster.
+ASCII_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 _NO_RANK = np.iinfo(np.int32).max
 #: Symbols merged at once and known pre-tokens kept, to bound a task's memory.
-_BATCH_SYMBOLS, _CACHE = 1_000_000, 300_000
+_BATCH_SYMBOLS, _CACHE = 1_000_000, 1_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -62,17 +64,21 @@ class MergeTable:
             tuple(token["content"] for token in spec["added_tokens"]),
         )
 
+    def _pairs(self, symbols: np.ndarray, owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of the pairs that start at ``place``."""
+        after = np.minimum(place + 1, len(symbols) - 1)
+        keys = (symbols[place] << 32) + symbols[after]
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = (self.keys[at] == keys) & (owner[place] == owner[after]) & (after > place)
+        return np.where(known, self.ranks[at], _NO_RANK), self.results[at]
+
     def count(self, pieces: list[bytes]) -> np.ndarray:
         """Number of tokens of each pre-token; none may be empty."""
         counts = np.zeros(len(pieces), np.int64)
         symbols = self.symbols[np.frombuffer(b"".join(pieces), np.uint8)]
         owner = np.repeat(np.arange(len(pieces)), [len(piece) for piece in pieces])
+        found, results = self._pairs(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
-            found = np.full(len(symbols), _NO_RANK, np.int32)
-            keys = (symbols[:-1] << 32) + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = (self.keys[at] == keys) & (owner[:-1] == owner[1:])
-            found[:-1][known] = self.ranks[at[known]]
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(starts, len(owner)))
             lowest = np.minimum.reduceat(found, starts)
@@ -84,10 +90,13 @@ class MergeTable:
             run_start = np.maximum.accumulate(np.where(merge & ~np.append(False, merge[:-1]), place, 0))
             merge &= (place - run_start) % 2 == 0
             where = np.flatnonzero(merge)
-            symbols[where] = self.results[at[where]]
+            symbols[where] = results[where]
             stay = np.repeat(~done, sizes)
             stay[where + 1] = False
-            symbols, owner = symbols[stay], owner[stay]
+            symbols, owner, found, results, merge = (a[stay] for a in (symbols, owner, found, results, merge))
+            # Only pairs with a merged symbol are new.
+            changed = np.flatnonzero(merge | np.append(merge[1:], False)[: len(merge)])
+            found[changed], results[changed] = self._pairs(symbols, owner, changed)
         return counts
 
 
@@ -98,18 +107,20 @@ class TokenCounter:
         self.table = table
         self.known: dict[str, int] = {}
         self.find = regex.compile(PRE_TOKEN).findall
+        self.find_ascii = re.compile(ASCII_PRE_TOKEN).findall
         self.special = re.compile("|".join(map(re.escape, sorted(table.special, key=len, reverse=True))) or r"(?!)")
 
     def _learn(self, pieces: set[str]) -> None:
-        batch, size = [], 0
+        batch, encoded, size = [], [], 0
         for piece in pieces:
-            batch.append((piece, piece.encode("utf-8", "surrogatepass")))
-            size += len(batch[-1][1])
+            batch.append(piece)
+            encoded.append(piece.encode("utf-8", "surrogatepass"))
+            size += len(encoded[-1])
             if size >= _BATCH_SYMBOLS:
-                self.known.update(zip((p for p, _ in batch), self.table.count([b for _, b in batch]).tolist(), strict=True))
-                batch, size = [], 0
+                self.known.update(zip(batch, self.table.count(encoded).tolist(), strict=True))
+                batch, encoded, size = [], [], 0
         if batch:
-            self.known.update(zip((p for p, _ in batch), self.table.count([b for _, b in batch]).tolist(), strict=True))
+            self.known.update(zip(batch, self.table.count(encoded).tolist(), strict=True))
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text; a special token's string in a text is that one token."""
@@ -117,7 +128,7 @@ class TokenCounter:
         for text in texts:
             parts = self.special.split(text)
             special.append(len(parts) - 1)
-            split.append([piece for part in parts for piece in self.find(part)])
+            split.append([piece for part in parts for piece in (self.find_ascii if part.isascii() else self.find)(part)])
         if len(self.known) > _CACHE:
             self.known.clear()
         self._learn(set().union(*split) - self.known.keys())
