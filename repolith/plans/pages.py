@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from repolith.model import REPO_COLUMNS, REPO_MODEL
 from repolith.operators import metrics
 from repolith.operators import validate as v
-from repolith.session import use_utc
+from repolith.session import new_run_dir, use_utc
 from repolith.sources import pages as P
 from repolith.sources.tables import API_PAGES, read_table
 
@@ -46,7 +46,7 @@ def scan_landed(landed: DataFrame) -> PageScan:
     retries = P.resolve_retries(summary)
     elements = P.unwrap(parsed)
     stops = P.run_stops(retries)
-    records = P.scanned_records(elements, P.used_pages(retries, stops))
+    records = P.scanned_records(landed, P.used_pages(retries, stops))
     return PageScan(parsed, retries, elements, stops, records)
 
 
@@ -60,6 +60,13 @@ def validated_records(records: DataFrame) -> DataFrame:
     return v.validate(v.with_variant(records, "element"), REPO_MODEL)
 
 
+def save_raw(records: DataFrame, path: str) -> DataFrame:
+    """Write scanned records as JSON text to ``path``, as they came, and return what was written."""
+    records.select("run_id", "page", F.col("pos").cast("int").alias("pos"), "received_at",
+                   F.to_json("element").alias("record")).write.parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
 def paged_scan_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed page request: whether it succeeded after retries, and the response in force."""
     return scan(spark, data_dir).retries.select("run_id", "page", "ok", "response_id", "attempts")
@@ -84,10 +91,17 @@ def scan_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid scanned records as typed, cleaned repository rows, keyed by run, page and position."""
-    validated = validated_records(scan(spark, data_dir).records)
-    cols = ["run_id", "page", F.col("pos").cast("int").alias("pos"), "received_at", *REPO_COLUMNS]
-    return v.split(validated, cols, valid=True)
+    """Valid scanned records as typed, cleaned repository rows, keyed by run, page and position.
+
+    The raw records are saved first; the invalid ones go to a quarantine
+    dataset beside them, with their errors.
+    """
+    run_dir = new_run_dir(spark, "pages_to_valid_records")
+    raw = save_raw(scan(spark, data_dir).records, f"{run_dir}/raw_records")
+    validated = v.validate(v.parse_json_text(raw, "record"), REPO_MODEL)
+    rejects = ["run_id", "page", "pos", v.reject_id(REPO_MODEL).alias("id"), v.ERRORS, "record"]
+    v.split(validated, rejects, valid=False).write.parquet(f"{run_dir}/quarantine")
+    return v.split(validated, ["run_id", "page", "pos", "received_at", *REPO_COLUMNS], valid=True)
 
 
 def pages_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _stages(landed):
     retries = P.resolve_retries(P.response_summary(parsed))
     elements = P.unwrap(parsed)
     stops = P.run_stops(retries)
-    records = P.scanned_records(elements, P.used_pages(retries, stops))
+    records = P.scanned_records(landed, P.used_pages(retries, stops))
     return retries, elements, stops, records, retries
 
 
