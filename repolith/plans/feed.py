@@ -21,6 +21,7 @@ from repolith.operators import validate as v
 from repolith.plans.reports import snapshot
 from repolith.session import as_of_column, new_run_dir, use_utc
 from repolith.sources.tables import REPO_FEED, WATERMARKS, read_table
+from repolith.sources.versioned import VersionedTable
 
 FEED_BOOKMARK = "repo_feed_updated_at"
 FEED_KEY = "feed_seq"
@@ -147,7 +148,10 @@ def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_table(spark, data_dir)
+    """Write the merged table as a new version of the repository table and return it."""
+    repos = VersionedTable(spark, f"{new_run_dir(spark, 'keyed_upsert')}/repos")
+    repos.write(merged_table(spark, data_dir))
+    return repos.read()
 
 
 def feed_bookmark(spark: SparkSession, data_dir: str, key: str = FEED_BOOKMARK) -> datetime | None:
@@ -162,9 +166,16 @@ def incremental_filter(spark: SparkSession, data_dir: str, full_refresh: bool =
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookmarks after an incremental feed load: the feed's key moves to the newest loaded update."""
-    loaded = incremental_filter(spark, data_dir, full_refresh=False)
-    return incremental.advance_bookmarks(read_table(spark, data_dir, WATERMARKS), loaded, FEED_BOOKMARK)
+    """Bookmarks after an incremental feed load: the feed's key moves to the newest loaded update.
+
+    The loaded rows are published first; only then is the bookmark table written.
+    """
+    run_dir = new_run_dir(spark, "watermark_advance")
+    loaded, bookmarks = (VersionedTable(spark, f"{run_dir}/{name}") for name in ("loaded", "bookmarks"))
+    loaded.write(incremental_filter(spark, data_dir, full_refresh=False))
+    marks = read_table(spark, data_dir, WATERMARKS)
+    bookmarks.write(incremental.advance_bookmarks(marks, loaded.read(), FEED_BOOKMARK))
+    return bookmarks.read()
 
 
 def feed_to_lang_stats(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
