@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column
 
@@ -22,16 +23,21 @@ from repolith.functions.text import clean_description, strip_unicode
 Cleaner = Callable[[Column], Column]
 
 INT = "int"
+FLOAT = "float"
+BOOL = "bool"
 STR = "str"
 DATETIME = "datetime"
-KINDS = (INT, STR, DATETIME)
 
-_SPARK_TYPES = {INT: "bigint", STR: "string", DATETIME: "timestamp"}
+_SPARK_TYPES = {INT: "bigint", FLOAT: "double", BOOL: "boolean", STR: "string", DATETIME: "timestamp"}
+KINDS = tuple(_SPARK_TYPES)
 
 
 @dataclass(frozen=True)
 class Field:
-    """One declared record member."""
+    """One declared record member.
+
+    A ``default`` fills in for an absent member only: null in a required field stays a fault.
+    """
 
     name: str
     kind: str
@@ -39,6 +45,7 @@ class Field:
     max_length: int | None = None
     pre: tuple[Cleaner, ...] = field(default=())
     post: tuple[Cleaner, ...] = field(default=())
+    default: int | float | bool | str | datetime | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:

@@ -10,6 +10,8 @@ Coercion follows a lax-but-safe rule set:
 
 * int: a JSON integer; a number with zero fraction; a string holding an
   integer, optionally followed by ``.`` and zeros; a boolean (1/0).
+* float: a finite JSON number, a boolean (1/0), or a string holding a decimal number.
+* bool: a JSON boolean, the number 1 or 0, or a usual word for either in any case.
 * str: a JSON string only.
 * datetime: ISO 8601 text naming a real instant (no zone means UTC), or a
   JSON number of epoch seconds (milliseconds above 2e10).
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolith.functions.timeparse import epoch_to_timestamp, parse_iso_utc
-from repolith.model import DATETIME, INT, REPO_MODEL, STR, Field, RecordModel
+from repolith.model import BOOL, DATETIME, FLOAT, INT, REPO_MODEL, STR, Field, RecordModel
 
 
 DOC = "_doc"
@@ -36,6 +38,10 @@ _INT_PART = r"^([+-]?\d+)"
 # JSON insignificant whitespace, then the opening brace of an object.
 _OBJECT_TEXT = r"^[ \t\n\r]*\{"
 _INT64_LIMIT = 9.223372036854775e18
+_FLOAT_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# Words read as true and as false.
+_TRUE_TEXT = ("true", "t", "yes", "y", "on", "1")
+_FALSE_TEXT = ("false", "f", "no", "n", "off", "0")
 
 
 def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -93,9 +99,30 @@ def _coerce_int(raw: Column, typ: Column, text: Column) -> Column:
     )
 
 
+def _is_number(typ: Column) -> Column:
+    return typ.isin("BIGINT", "DOUBLE") | typ.startswith("DECIMAL")
+
+
+def _coerce_float(raw: Column, typ: Column, text: Column) -> Column:
+    value = (
+        F.when(_is_number(typ), F.try_variant_get(raw, "$", "double"))
+        .when(typ == "BOOLEAN", F.try_variant_get(raw, "$", "boolean").cast("double"))
+        .when((typ == "STRING") & text.rlike(_FLOAT_TEXT), text.try_cast("double"))
+    )
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _coerce_bool(raw: Column, typ: Column, text: Column) -> Column:
+    number, word = F.try_variant_get(raw, "$", "double"), F.lower(text)
+    return (
+        F.when(typ == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
+        .when(_is_number(typ) & number.isin(0.0, 1.0), number == 1.0)
+        .when((typ == "STRING") & word.isin(*_TRUE_TEXT, *_FALSE_TEXT), word.isin(*_TRUE_TEXT))
+    )
+
+
 def _coerce_datetime(raw: Column, typ: Column, text: Column) -> Column:
-    number = F.when(typ.isin("BIGINT", "DOUBLE") | typ.startswith("DECIMAL"),
-                    F.try_variant_get(raw, "$", "decimal(38,6)"))
+    number = F.when(_is_number(typ), F.try_variant_get(raw, "$", "decimal(38,6)"))
     return (
         F.when(typ == "STRING", parse_iso_utc(text, trim=False))
         .when(number.isNotNull(), epoch_to_timestamp(number))
@@ -148,6 +175,10 @@ def _coerced(f: Field) -> Column:
         value = text
     elif f.kind == INT:
         value = _coerce_int(raw, typ, text)
+    elif f.kind == FLOAT:
+        value = _coerce_float(raw, typ, text)
+    elif f.kind == BOOL:
+        value = _coerce_bool(raw, typ, text)
     elif f.kind == DATETIME:
         value = _coerce_datetime(raw, typ, text)
     else:
@@ -159,7 +190,10 @@ def _value(f: Field) -> Column:
     value = _coerced(f)
     for clean in f.post:
         value = clean(value)
-    return F.when(F.col(IS_OBJECT), value.cast(f.spark_type))
+    value = value.cast(f.spark_type)
+    if f.default is not None:
+        value = F.when(F.col(_t(f.name)).isNull(), F.lit(f.default).cast(f.spark_type)).otherwise(value)
+    return F.when(F.col(IS_OBJECT), value)
 
 
 def _failed(f: Field) -> Column:
@@ -167,7 +201,7 @@ def _failed(f: Field) -> Column:
     present = typ.isNotNull() & (typ != "VOID")
     failed = present & value.isNull()
     if f.required:
-        failed = failed | ~present
+        failed = failed | (~present if f.default is None else typ.eqNullSafe("VOID"))
     else:
         # A null that a cleaner made of a good value is a valid missing value.
         if f.pre:
@@ -191,8 +225,12 @@ def validate(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
     and :func:`with_variant`). A record is valid when ``errors`` is empty; a
     record that is not a JSON object has ``errors == ['record']``. The
     extracted members stay available to :func:`reject_id`; drop them with
-    :func:`drop_internal`.
+    :func:`drop_internal`. Raises ValueError if a field of the model has the
+    name of a column of ``df`` or of the errors column.
     """
+    taken = {ERRORS, *df.columns}.intersection(model.names)
+    if taken:
+        raise ValueError(f"record fields named like existing columns: {sorted(taken)}")
     coerced = coerce_members(df, model)
     flagged = coerced.withColumns({_bad(f.name): _failed(f) for f in model.fields})
     per_field = F.array(*[F.when(F.col(_bad(n)), F.lit(n)) for n in model.names])

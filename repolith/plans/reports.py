@@ -15,8 +15,9 @@ from repolith.functions import derived
 from repolith.functions.timeparse import parse_iso_utc
 from repolith.operators import enrich
 from repolith.operators import reports as ops
-from repolith.session import as_of_column, use_utc
+from repolith.session import as_of_column, new_run_dir, use_utc
 from repolith.sources.tables import REPO_SNAPSHOT, WATERMARKS, read_table
+from repolith.sources.versioned import VersionedTable
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +64,26 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.select("source_key", parse_iso_utc("value").alias("value"))
 
 
-def lang_stats(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
-    return ops.language_stats(silver(spark, data_dir, as_of))
+def _published(gold: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Make ``gold`` the current version of the dataset ``out_dir/name`` and read it back."""
+    spark = gold.sparkSession
+    table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'gold')}/{name}")
+    table.write(gold)
+    return table.read()
 
 
-def top_repos_by_language(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
-    return ops.top_by_language(silver(spark, data_dir, as_of), 3)
+def lang_stats(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None,
+               out_dir: str | None = None) -> DataFrame:
+    """Write the per-language statistics as a gold dataset, replacing what readers saw, and return it."""
+    gold = _published(ops.language_stats(silver(spark, data_dir, as_of)), "lang_stats", out_dir)
+    return gold.orderBy(F.desc("repo_count"), "language")
+
+
+def top_repos_by_language(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the top three repositories of each language as a gold dataset, replacing what readers saw, and return it."""
+    gold = _published(ops.top_by_language(silver(spark, data_dir, as_of), 3), "top_repos_by_language", out_dir)
+    return gold.orderBy("language", "rank_in_language", "name")
 
 
 def avg_age_by_language(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:

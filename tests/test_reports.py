@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from repolith.operators import enrich, reports as ops
+from repolith.operators.reports import top_by_language
 from repolith.plans import reports, reports_sql
 from repolith.session import as_of_column
 from tests.compare import assert_same, duck_rows, spark_rows
@@ -85,7 +86,7 @@ def test_top_k_reports_plan_as_take_ordered(spark, sf_dir):
 def test_per_language_ranking_limits_before_the_shuffle(spark, sf_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(reports.top_repos_by_language(spark, sf_dir))
+        plan = _plan(top_by_language(reports.silver(spark, sf_dir), 3))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("WindowGroupLimit") >= 2, plan
