@@ -8,7 +8,7 @@ A full refresh ignores the bookmark, which recovers late records.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from repolith.functions.timeparse import parse_iso_utc
 
 BOOKMARK_SCHEMA = "source_key string, value timestamp"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def parse_bookmarks(marks: DataFrame) -> DataFrame:
@@ -27,20 +28,21 @@ def parse_bookmarks(marks: DataFrame) -> DataFrame:
 
 
 def bookmark_value(marks: DataFrame, key: str) -> datetime | None:
-    """The parsed bookmark for ``key``; None when absent or unreadable.
+    """The parsed bookmark for ``key``, in UTC without a zone; None when absent or unreadable.
 
     The bookmark table holds one row per source, so this reads one scalar.
     """
-    row = parse_bookmarks(marks).filter(F.col("source_key") == key).select("value").limit(1).collect()
-    return row[0]["value"] if row else None
+    row = parse_bookmarks(marks).filter(F.col("source_key") == key).select(F.unix_micros("value").alias("micros")).limit(1).collect()
+    return _EPOCH + timedelta(microseconds=row[0].micros) if row and row[0].micros is not None else None
 
 
 def incremental_filter(records: DataFrame, since: datetime | None, full_refresh: bool = False,
                        column: str = "updated_at") -> DataFrame:
-    """Records updated at or after ``since``; all of them on a full refresh or without a bookmark."""
+    """Records updated at or after ``since`` (UTC if without a zone); all on a full refresh or without a bookmark."""
     if full_refresh or since is None:
         return records
-    return records.filter(F.col(column) >= F.lit(since))
+    # A time without a zone would be read in the zone of the machine.
+    return records.filter(F.col(column) >= F.lit(since if since.tzinfo else since.replace(tzinfo=timezone.utc)))
 
 
 def advance_bookmarks(marks: DataFrame, loaded: DataFrame, key: str, column: str = "updated_at") -> DataFrame:

@@ -87,7 +87,7 @@ class VersionedTable:
     def publish(self, path: str, batch_id: int | None = None) -> None:
         last = self._last()
         seq = (last["seq"] + 1) if last else 1
-        record = [(seq, path, batch_id, datetime.now(timezone.utc).replace(tzinfo=None))]
+        record = [(seq, path, batch_id, datetime.now(timezone.utc))]
         committed = self.spark.createDataFrame(record, COMMIT_SCHEMA)
         committed.coalesce(1).write.mode("append").json(self.log_path)
         self._entries().append(Row(seq=seq, path=path, batch_id=batch_id, committed_at=record[0][3]))

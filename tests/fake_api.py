@@ -26,7 +26,8 @@ class FakeTransport:
             status = scripted.pop(0)
             headers = {"Retry-After": self.retry_after} if status == 429 and self.retry_after else {}
             return status, headers, '{"message":"scripted failure"}'
-        records = self.pages.get(page, [])
+        since = params.get("since", "")
+        records = [r for r in self.pages.get(page, []) if r.get("updated_at", since) >= since]
         body = records if self.envelope == "array" else {self.envelope: records}
         return 200, {}, json.dumps(body)
 

@@ -89,3 +89,27 @@ def test_page_ingest_candidate_is_scan_filter_merge(spark, sf_dir):
     assert metrics.valid == scanned.count() and metrics.valid + metrics.invalid == pages.paged_api_scan(spark, sf_dir).count()
     raw = spark.read.parquet(result.paths["raw_records"])
     assert raw.count() == metrics.valid + metrics.invalid
+
+
+def _repo(number, updated_at, stars=5):
+    """A made-up repository record."""
+    return {"id": number, "name": f"r{number}", "full_name": f"o/r{number}", "description": None, "stargazers_count": stars,
+            "forks_count": 1, "language": "Go", "created_at": "2020-01-01T00:00:00Z", "updated_at": updated_at,
+            "html_url": f"https://example.test/r{number}"}
+
+
+def test_live_ingest_starts_from_nothing_then_loads_changes(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir")) + "/new"
+
+    def load(pages):
+        return ingest.live_ingest(spark, "https://api.example.test", "/orgs/x/repos", root, wave_pages=3, page_delay=0,
+                                  transport="tests.fake_api:FakeTransport", transport_args={"pages": pages})
+
+    first = load({p: [_repo(100 * p + i, "2024-01-29T00:00:00Z") for i in range(60)] for p in (1, 2)})
+    assert first.published and first.bookmark_before is None
+    assert first.bookmark_after == dt.datetime(2024, 1, 29) and first.candidate.count() == 120
+    second = load({1: [_repo(100, "2024-01-30T00:00:00Z", stars=9), _repo(101, "2024-01-28T00:00:00Z", stars=9), _repo(7, "2024-01-29T00:00:00Z")]})
+    assert spark.read.parquet(second.paths["raw_records"]).count() == 2
+    stars = {r.id: r.stargazers_count for r in ingest.RepoStore(spark, root).table().collect()}
+    assert len(stars) == 121 and (stars[100], stars[101], stars[7]) == (9, 5, 5)
+    assert second.bookmark_after == dt.datetime(2024, 1, 30)
