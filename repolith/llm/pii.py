@@ -133,7 +133,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
 
 
 def find_all(text: str) -> list[tuple[int, int, int]]:
-    """Plain identifiers, and disguised ones that overlap no plain one, in order."""
+    """Plain identifiers, and disguised ones that no plain one of their kind covers, in order."""
     plain = find_plain(text)
     if not _HINT.search(text) and not (not text.isascii() and _FOREIGN.search(text)):
         return plain
@@ -145,10 +145,13 @@ def find_all(text: str) -> list[tuple[int, int, int]]:
             return there[piece] + place - here[piece] + end
         return there[piece] + size[piece] * end
 
+    # Plain identifiers of one kind do not overlap, so only the last one to begin by a place can cover it.
+    by_kind = [[(a, b) for a, b, k in plain if k == kind] for kind in range(len(KINDS))]
     found = list(plain)
     for start, end, kind in find_plain(clear):
         first, last = source(start, False), source(end - 1, True)
-        if all(last <= a or b <= first for a, b, _ in plain):
+        before = bisect_right(by_kind[kind], first, key=lambda span: span[0])
+        if not before or by_kind[kind][before - 1][1] < last:
             found.append((first, last, kind))
     return sorted(found, key=lambda x: (x[0], x[2]))
 

@@ -134,6 +134,21 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind):
     assert pii.find_all("meet at example.com, the dot is red") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "part"),
+    # Made-up addresses; the first begins with a Cyrillic letter.
+    [
+        ("\u0430lice@example.com", "lice@example.com"),
+        ("john dot smith@example.com", "smith@example.com"),
+        ("jane@example.co dot uk", "jane@example.co"),
+    ],
+)
+def test_disguised_identifier_is_found_around_its_plain_part(text, part):
+    whole = f"write: {text}; soon"
+    assert {whole[a:b] for a, b, _ in pii.find_all(whole)} == {text, part}
+    assert pii.mask(whole) == "write: [EMAIL]; soon"
+
+
 def test_leaks_are_found_up_to_the_budget(spark):
     rng = random.Random(1)
     item, around = _prose(rng, 40), _prose(rng, 300)
