@@ -79,8 +79,8 @@ _NAME = r"[A-Za-z0-9_%+-]+"
 _DOT = r"\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+"
 _AT = r"\s*[\[({]\s*(?:at|@)\s*[\])}]\s*"
 _DISGUISE = re.compile(
-    # Five or more spelled digits in a row.
-    rf"(?P<digits>\b(?:{_DIGIT_WORD})(?:[\s,-]+(?:{_DIGIT_WORD})){{4,}}\b)"
+    # Spelled digits in a row.
+    rf"(?P<digits>\b(?:{_DIGIT_WORD})(?:[\s,-]+(?:{_DIGIT_WORD}))*\b)"
     # A bracketed "at" before a host, or the bare word before a host whose dot is disguised too.
     rf"|(?P<at>(?<=[A-Za-z0-9_%+-])(?:{_AT}(?={_NAME}(?:{_DOT}|\.[A-Za-z0-9]))|\s+at\s+(?={_NAME}(?:{_DOT}))))"
     # A disguised dot between two names.
@@ -88,9 +88,18 @@ _DISGUISE = re.compile(
     re.IGNORECASE,
 )
 _ONE_DIGIT = re.compile(_DIGIT_WORD, re.IGNORECASE)
+#: So many spelled digits in a row are a number by themselves; fewer are one only as part of a longer number.
+_ENOUGH_DIGITS = 5
+_GAP = " \t\r\n(),-"
+# What goes on with a number after spelled digits: a digit, or a dot and a digit.
+_GOES_ON = re.compile(rf"[{_GAP}]*[0-9]|(?:\.|{_DOT})(?:[0-9]|(?:{_DIGIT_WORD})\b)", re.IGNORECASE)
 # Greek, Cyrillic, digits of other scripts, full-width forms and mathematical letters.
 _FOREIGN = re.compile("[Ͱ-ԯ٠-٩۰-۹०-९！-～\U0001d400-\U0001d7ff]")
-_HINT = re.compile(rf"[\[({{]\s*(?:at|@|dot|\.)\s*[\])}}]|\sdot\s|\b(?:{_DIGIT_WORD})[\s,-]+(?:{_DIGIT_WORD})\b", re.IGNORECASE)
+_HINT = re.compile(
+    rf"[\[({{]\s*(?:at|@|dot|\.)\s*[\])}}]|\sdot\s|\b(?:{_DIGIT_WORD})(?:[\s,-]+(?:{_DIGIT_WORD})\b|[{_GAP}]*[0-9]|\.[0-9])"
+    rf"|(?:[0-9+][{_GAP}]*|\.)(?:{_DIGIT_WORD})\b",
+    re.IGNORECASE,
+)
 
 
 def _plain_character(m: re.Match) -> str:
@@ -101,6 +110,16 @@ def _plain_character(m: re.Match) -> str:
     return folded if len(folded) == 1 and folded.isascii() else m[0]
 
 
+def _in_number(text: str, start: int, end: int) -> bool:
+    """Whether the spelled digits from ``start`` to ``end`` stand next to a digit, a plus sign or a dot of a number."""
+    before = start
+    while before and text[before - 1] in _GAP:
+        before -= 1
+    if before and (text[before - 1] in "0123456789+" or before == start and text[before - 1] == "."):
+        return True
+    return _GOES_ON.match(text, end) is not None
+
+
 def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
     """The text without disguises, and its pieces: where each begins here, in the source, and its source length or -1.
 
@@ -120,7 +139,13 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
             size.append(length)
             written += len(piece)
 
+    dotted = -1  # the end of the last disguised dot
     for m in _DISGUISE.finditer(text):
+        if m["digits"] and m.start() != dotted and not _in_number(text, *m.span()):
+            if len(_ONE_DIGIT.findall(m[0])) < _ENOUGH_DIGITS:
+                continue
+        if m["dot"]:
+            dotted = m.end()
         put(text[copied : m.start()], copied, -1)
         if m["digits"]:
             for digit in _ONE_DIGIT.finditer(m[0]):

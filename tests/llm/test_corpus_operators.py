@@ -125,6 +125,10 @@ def test_personal_data_equals_the_plain_patterns():
         ("jane at mail dot example dot org", "email"),
         ("+one two three four five six seven eight nine zero", "phone"),
         ("１９２.168.0.1", "ip"),
+        ("one nine two dot one six eight dot zero dot one", "ip"),
+        ("192.168.zero.one", "ip"),
+        ("+1 five five five 867 5309", "phone"),
+        ("+1 555 867 five three zero nine", "phone"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, kind):
@@ -132,6 +136,7 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind):
     assert [(f"write: {text}; soon"[a:b], pii.KINDS[k]) for a, b, k in found] == [(text, kind)]
     assert pii.mask(f"write: {text}; soon") == f"write: [{kind.upper()}]; soon"
     assert pii.find_all("meet at example.com, the dot is red") == []
+    assert pii.find_all("one of 20 or two, 3 dot four. Five six") == []
 
 
 @pytest.mark.parametrize(
