@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolith.llm.staging import stage
 from repolith.llm.words import encode, ngram_hashes, word_hashes
 
 _MARKS = re.compile(r"[\W_]+")
@@ -146,7 +145,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.15) -> D
     return result
 
 
+def _clean_of(block: list[tuple[int, str | None]], error_rate: float) -> Callable[..., Column]:
+    def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = Pieces(block, error_rate)
+        for part in texts:
+            yield pa.array([not pieces.matches(word_hashes(normalise(text.as_py()))) for text in part], pa.bool_())
+
+    return F.arrow_udf(clean, "boolean")
+
+
 def drop_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.15) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; those with a null doc_id stay."""
-    gone = stage(find_leaks(docs, items, error_rate).select("doc_id").distinct(), "leaks")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text contains a benchmark item, whatever their doc_id."""
+    for block in _item_blocks(items):
+        docs = docs.where(_clean_of(block, error_rate)("text"))
+    return docs

@@ -208,7 +208,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near copies: that of the smallest doc_id."""
-    found = near_duplicates(docs, shingle_words, percent)
-    gone = stage(found.where("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near copies: that of the smallest doc_id, null last.
+
+    Rows are told apart by a key of their own, so doc_id may be null or repeated.
+    """
+    keyed = stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), shingle_words, percent)
+    copies = found.where("not kept").select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    copies = stage(copies, "near-copies")
+    members = copies.union(copies.select(F.col("group").alias("key"), "group").distinct())
+    doc_id = F.col("row.doc_id").cast("long")
+    firsts = (
+        members.join(keyed.select("key", F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "key").alias("order")), "key")
+        .groupBy("group")
+        .agg(F.min("order").alias("first"))
+        .select("first.key")
+    )
+    gone = stage(members.select("key").join(firsts, "key", "left_anti"), "dropped-copies")
+    unstage(copies)
+    return keyed.join(gone, "key", "left_anti").select("row.*")

@@ -169,6 +169,20 @@ def test_leaks_are_found_up_to_the_budget(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()} == {2, 3, 4, 9}
 
 
+def test_filters_decide_by_row_when_ids_are_missing_or_shared(spark):
+    rng = random.Random(12)
+    leak, copied, other, alone = (" ".join(_prose(rng, 60)) for _ in range(4))
+    rows = [(None, leak), (1, leak), (1, other), (None, copied), (None, copied), (5, copied), (3, copied), (3, alone), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, leak)], "item_id long, text string")
+
+    def left(found):
+        return Counter((r.doc_id, r.text) for r in found.collect())
+
+    assert left(decontaminate.drop_leaks(docs, items)) == Counter(rows[2:])
+    assert left(neardup.drop_near_duplicates(docs)) == Counter([rows[1], rows[2], *rows[6:]])
+
+
 def test_edit_distance_equals_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(300):
