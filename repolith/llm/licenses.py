@@ -12,7 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by licence, as projects and documents commonly word them.
+
+def _gnu(name: str, version: str, *subjects: str) -> tuple[str, ...]:
+    """The usual wordings of a GNU licence; versions and names differ in few words, so each needs its own."""
+    texts = [f"This work is licensed under the GNU {name}, version {version}."]
+    for subject in subjects:
+        terms = f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+        texts += [
+            f"{terms} as published by the Free Software Foundation, either version {version} of the License, or (at your option)"
+            " any later version.",
+            f"{terms} as published by the Free Software Foundation, version {version} of the License.",
+            f"{terms} version {version} as published by the Free Software Foundation.",
+        ]
+    return tuple(texts)
+
+
+def _creative_commons(short: str, name: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {short} 4.0.",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+    )
+
+
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met:"
+)
+_BSD_CONDITIONS = (
+    f"{_BSD_TERMS} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+    " derived from this software without specific prior written permission."
+)
+#: Notices by licence, as projects and documents commonly word them. "BSD" is the sentence that all BSD licences begin
+#: with; the conditions after it tell which one it is.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -23,35 +59,30 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         ' on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for'
         " the specific language governing permissions and limitations under the License.",
     ),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "program"),
+    "BSD": (_BSD_TERMS,),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met:",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
-        " later version.",
+        f"{_BSD_CONDITIONS} 3. {_BSD_NAMES}",
+        _BSD_NAMES,
     ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "GPL-2.0": _gnu("General Public License", "2", "program"),
+    "GPL-3.0": _gnu("General Public License", "3", "program"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
         " granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library", "program"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library", "program"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library", "program"),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",

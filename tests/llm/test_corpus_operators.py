@@ -295,6 +295,36 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.notice_no, r.license_id) for r in got) == [(0, 1, "MIT"), (1, 2, "MIT")]
 
 
+def test_license_notices_name_the_right_one_of_similar_licenses(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License"
+        " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    work = "This work is licensed under the Creative Commons Attribution{} 4.0 International License."
+    conditions = licenses.TEMPLATES["BSD-2-Clause"][1]
+    notices = {
+        "GPL-2.0": header.format("program", "", "2"),
+        "GPL-3.0": header.format("program", "", "3"),
+        "AGPL-3.0": header.format("program", "Affero", "3"),
+        "LGPL-2.0": header.format("library", "Library", "2"),
+        "LGPL-2.1": header.format("library", "Lesser", "2.1"),
+        "LGPL-3.0": header.format("program", "Lesser", "3"),
+        "CC-BY-4.0": work.format(""),
+        "CC-BY-SA-4.0": work.format("-ShareAlike"),
+        "CC-BY-ND-4.0": work.format("-NoDerivatives"),
+        "CC-BY-NC-4.0": work.format("-NonCommercial"),
+        "CC-BY-NC-SA-4.0": work.format("-NonCommercial-ShareAlike"),
+        "CC-BY-NC-ND-4.0": work.format("-NonCommercial-NoDerivatives"),
+        "BSD-2-Clause": conditions,
+        "BSD-3-Clause": f"{conditions} 3. Neither the name of the author nor the names of its contributors may be used to endorse"
+        " or promote products derived from this software without specific prior written permission.",
+        "BSD": conditions.split(" 1. ")[0],
+    }
+    names = list(notices)
+    docs = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    assert {names[r.doc_id]: r.license_id for r in licenses.scan_licenses(docs).collect()} == {name: name for name in names}
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     path = os.environ["TOKENIZER_DIR"]
     items = spark.createDataFrame([], "item_id long, text string")
