@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolith.llm import decontaminate, licenses, likelihood, mixing, neardup, pii, quality, substring, tokens, topk
+from repolith.llm import (
+    decontaminate,
+    infill,
+    language,
+    licenses,
+    likelihood,
+    manifest,
+    mixing,
+    neardup,
+    pii,
+    quality,
+    substring,
+    tokens,
+    topk,
+)
 from repolith.sources.tables import read_table
 
 
@@ -97,3 +111,52 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in documents."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of each document, tried on rows of which a seventh had their length tampered with."""
+    docs = read_table(spark, data_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        manifest.digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        F.when(tampered, manifest.digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")).alias("tampered_leaf"),
+    )
+    proven = manifest.with_proofs(leaves, leaf="leaf", branch="lang", order="doc_id")
+    proven = proven.withColumn("folded_root", manifest.fold(F.coalesce("tampered_leaf", "leaf")))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def text_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of each document, by a model that has not seen the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train(docs.where(~held_out))
+    found = language.with_language(docs.select("doc_id", "text"), model)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.language").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+        F.size("language.spans").alias("n_spans"),
+    )
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents as fill-in-the-middle texts: form, cuts, and digests of the text made and of the text restored from it."""
+    docs = infill.with_infill(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        *(F.col("infill")[name].alias(name) for name in ("n", "form", "prefix_chars", "middle_chars")),
+        F.sha2(F.col("infill.text"), 256).alias("output_sha256"),
+        F.sha2(infill.restore(), 256).alias("restored_sha256"),
+    )
