@@ -12,8 +12,6 @@ branch, and only one row per block goes on to the next block size.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,22 +82,22 @@ def _fold_blocks(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
 
 def _prove(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
     """Leaves as (branch, row, top, proof), and a table of the branches' tops (branch, node)."""
-    levels = max(1, int(math.log(BLOCK_LEAVES, fanout)))
     nodes, largest = _place(leaves)
     folds = []
-    while True:
+    while largest > 1 or not folds:
+        levels, block = 1, fanout
+        while block < largest and block * fanout <= BLOCK_LEAVES:
+            levels, block = levels + 1, block * fanout
         folded = _fold_blocks(nodes, fanout, levels)
         folds.append(folded)
-        heads = folded.where(F.col("position") % fanout**levels == 0).select(
+        heads = folded.where(F.col("position") % block == 0).select(
             "branch",
             F.col("block").alias("position"),
-            F.ceil(F.col("size") / fanout**levels).alias("size"),
+            F.ceil(F.col("size") / block).alias("size"),
             "node",
         )
         nodes = stage(heads, "manifest-blocks")
-        if largest <= fanout**levels:
-            break
-        largest = -(-largest // fanout**levels)
+        largest = -(-largest // block)
     above = folds.pop()
     while folds:
         upper = above.select("branch", F.col("position").alias("block"), F.col("node").alias("top"), F.col("proof").alias("rest"))
