@@ -67,8 +67,15 @@ class VersionedTable:
     def has_batch(self, batch_id: int) -> bool:
         return any(r["batch_id"] == batch_id for r in self._entries())
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def last_batch(self) -> int | None:
+        """The greatest committed batch id, None if no commit carries one."""
+        return max((r["batch_id"] for r in self._entries() if r["batch_id"] is not None), default=None)
+
+    def read(self, schema: str | None = None, after_batch: int | None = None) -> DataFrame:
+        """The table, or of an append table only what batches after ``after_batch`` added."""
         paths = self.committed_paths()
+        if after_batch is not None:
+            paths = [r["path"] for r in self._entries() if r["batch_id"] is not None and r["batch_id"] > after_batch]
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"{self.root} has no committed version")
