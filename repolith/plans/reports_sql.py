@@ -11,15 +11,15 @@ AS_OF_LITERAL = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
 AS_OF_DATE = "DATE '2024-01-31'"
 
 
-def _round_div(num: str, den: str) -> str:
+def round_div(num: str, den: str) -> str:
     """Integer ``num / den`` rounded half away from zero (NULL when den is 0 or NULL)."""
     return (f"(CASE WHEN ({den}) = 0 THEN NULL ELSE sign({num}) * sign({den}) * "
             f"((2 * abs(CAST({num} AS HUGEINT)) + abs({den})) // (2 * abs(CAST({den} AS HUGEINT)))) END)")
 
 
-def _ratio(places: int) -> str:
+def ratio(places: int) -> str:
     scale = 10 ** places
-    return f"CAST({_round_div(f'{scale} * forks_count', 'stargazers_count')} AS DOUBLE) / {scale}"
+    return f"CAST({round_div(f'{scale} * forks_count', 'stargazers_count')} AS DOUBLE) / {scale}"
 
 
 def silver_cte(source: str = "repo_snapshot") -> str:
@@ -31,7 +31,7 @@ SILVER_CTE = f"""
 silver AS (
   SELECT id, name, full_name, description, stargazers_count, forks_count,
          coalesce(language, 'Unknown') AS language, created_at, updated_at, html_url,
-         {_ratio(3)} AS fork_ratio,
+         {ratio(3)} AS fork_ratio,
          CASE WHEN stargazers_count >= 100000 THEN '100k+'
               WHEN stargazers_count >= 50000 THEN '50k-100k'
               WHEN stargazers_count >= 10000 THEN '10k-50k'
@@ -45,7 +45,7 @@ SILVER_ENRICH_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
 
 FILL_LANGUAGE_SQL = "SELECT id, coalesce(language, 'Unknown') AS language FROM repo_snapshot"
 
-FORK_RATIO_SQL = f"SELECT id, {_ratio(3)} AS fork_ratio, {_ratio(2)} AS fork_ratio_2 FROM repo_snapshot"
+FORK_RATIO_SQL = f"SELECT id, {ratio(3)} AS fork_ratio, {ratio(2)} AS fork_ratio_2 FROM repo_snapshot"
 
 STAR_TIER_SQL = f"WITH {SILVER_CTE} SELECT id, star_tier FROM silver"
 
@@ -54,9 +54,9 @@ REPO_AGE_DAYS_SQL = f"WITH {SILVER_CTE} SELECT id, repo_age_days FROM silver"
 LANG_STATS_SELECT = f"""
 SELECT language,
        CAST(count(*) AS BIGINT) AS repo_count,
-       CAST({_round_div('sum(stargazers_count)', 'count(stargazers_count)')} AS DOUBLE) AS avg_stars,
+       CAST({round_div('sum(stargazers_count)', 'count(stargazers_count)')} AS DOUBLE) AS avg_stars,
        max(stargazers_count) AS max_stars,
-       CAST({_round_div('sum(CAST(round(fork_ratio * 1000) AS BIGINT))', 'count(fork_ratio)')} AS DOUBLE) / 1000
+       CAST({round_div('sum(CAST(round(fork_ratio * 1000) AS BIGINT))', 'count(fork_ratio)')} AS DOUBLE) / 1000
          AS avg_fork_ratio
 FROM silver GROUP BY language ORDER BY repo_count DESC
 """
@@ -75,7 +75,7 @@ SELECT * FROM ranked WHERE rank_in_language <= 3 ORDER BY language, rank_in_lang
 
 AVG_AGE_BY_LANGUAGE_SQL = f"""
 WITH {SILVER_CTE}
-SELECT language, CAST({_round_div('sum(repo_age_days)', 'count(repo_age_days)')} AS DOUBLE) AS avg_age_days
+SELECT language, CAST({round_div('sum(repo_age_days)', 'count(repo_age_days)')} AS DOUBLE) AS avg_age_days
 FROM silver GROUP BY language ORDER BY avg_age_days DESC NULLS LAST
 """
 
@@ -84,7 +84,7 @@ ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM repo_snapshot
 LANGUAGE_BREAKDOWN_SQL = f"""
 SELECT coalesce(language, 'Unknown') AS language, repo_count, avg_stars, top_stars FROM (
   SELECT language, CAST(count(*) AS BIGINT) AS repo_count,
-         CAST({_round_div('sum(stargazers_count)', 'count(stargazers_count)')} AS DOUBLE) AS avg_stars,
+         CAST({round_div('sum(stargazers_count)', 'count(stargazers_count)')} AS DOUBLE) AS avg_stars,
          max(stargazers_count) AS top_stars
   FROM repo_snapshot GROUP BY language
   ORDER BY repo_count DESC, language ASC NULLS LAST LIMIT 15)
@@ -97,7 +97,7 @@ SELECT star_tier, CAST(count(*) AS BIGINT) AS repo_count FROM silver GROUP BY st
 """
 
 MOST_FORKED_SQL = f"""
-SELECT name, language, stargazers_count, forks_count, {_ratio(2)} AS fork_ratio
+SELECT name, language, stargazers_count, forks_count, {ratio(2)} AS fork_ratio
 FROM repo_snapshot ORDER BY forks_count DESC NULLS LAST, id LIMIT 10
 """
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from repolith.plans.feed_sql import FIELDS, VALIDATED_CTE
+from repolith.plans.reports_sql import ratio, round_div
 
 _COLUMNS = ", ".join(FIELDS)
 _VALID = f"valid AS (SELECT feed_seq, run_id, {', '.join(f'v_{f} AS {f}' for f in FIELDS)} FROM validated WHERE len(errors) = 0)"
-_GOLD = """count(*) AS repo_count,
-       floor((2 * sum(stargazers_count) + count(stargazers_count)) / nullif(2 * count(stargazers_count), 0)) AS avg_stars,
-       max(stargazers_count) AS max_stars, round(avg(ratio), 3) AS avg_fork_ratio"""
+_GOLD = f"""count(*) AS repo_count,
+       CAST({round_div("sum(stargazers_count)", "count(stargazers_count)")} AS DOUBLE) AS avg_stars,
+       max(stargazers_count) AS max_stars,
+       CAST({round_div("sum(CAST(round(ratio * 1000) AS BIGINT))", "count(ratio)")} AS DOUBLE) / 1000 AS avg_fork_ratio"""
 
 
 def _table(name: str, condition: str) -> str:
@@ -21,9 +23,7 @@ def _table(name: str, condition: str) -> str:
 
 
 def _gold_rows(table: str) -> str:
-    return f"""SELECT *, coalesce(language, 'Unknown') AS filled,
-       CASE WHEN stargazers_count <> 0 THEN sign(forks_count) * sign(stargazers_count)
-            * ((2000 * abs(forks_count) + abs(stargazers_count)) // (2 * abs(stargazers_count))) / 1000 END AS ratio FROM {table}"""
+    return f"SELECT *, coalesce(language, 'Unknown') AS filled, {ratio(3)} AS ratio FROM {table}"
 
 
 _WORST = """(SELECT run_id FROM validated GROUP BY run_id
@@ -45,7 +45,7 @@ moved AS (
 ),
 changed AS (SELECT new AS language FROM moved UNION SELECT old FROM moved WHERE NOT fresh),
 stats AS (SELECT filled AS language, {_GOLD} FROM after GROUP BY filled)
-SELECT language, (SELECT count(*) FROM before WHERE filled = language) AS repos_before, coalesce(repo_count, 0) AS repo_count,
+SELECT language, (SELECT count(*) FROM before WHERE filled = changed.language) AS repos_before, coalesce(repo_count, 0) AS repo_count,
        avg_stars, max_stars, avg_fork_ratio
 FROM changed LEFT JOIN stats USING (language)
 """
