@@ -38,7 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: pieces of documents by slot, sources weighing 5, 2 and 1 in turn."""
-    return mixing.mix_sources(docs, weights=(5, 2, 1), share=1.0, passes=2)
+    return mixing.mix_sources(docs, weights=(5, 2, 1), share=1.0, passes=2).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

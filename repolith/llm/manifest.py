@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolith.llm.ranking import number_rows
 from repolith.llm.staging import stage, unstage
 
 #: Most leaves that are folded together in one place.
@@ -27,35 +28,6 @@ def digest(*columns: str | Column) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values)), 256)
 
 
-def _place(leaves: DataFrame) -> tuple[DataFrame, int]:
-    """Number the leaves of each branch from 0 in ascending ``order``, and give the size of the largest branch.
-
-    ``leaves`` has branch, order, node and row. The rows are sorted by range
-    over all tasks; what each task holds of a branch is counted, and running
-    sums over these few counts give every leaf its position.
-    """
-    ranged = leaves.withColumn("tie", F.monotonically_increasing_id())
-    keys = ("branch", "order", "node", "tie")
-    ranged = ranged.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranged = stage(ranged.select("branch", "node", "row", F.monotonically_increasing_id().alias("at")), "manifest-order")
-    ranged = ranged.withColumn("part", F.shiftright("at", 33))
-    whole = Window.partitionBy("branch")
-    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (
-        ranged.groupBy("branch", "part")
-        .agg(F.count("*").alias("n"), F.min("at").alias("first"))
-        .select(
-            "branch",
-            "part",
-            (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
-            F.sum("n").over(whole).alias("size"),
-        )
-    )
-    largest = parts.agg(F.max("size")).first()[0] or 0
-    placed = ranged.join(parts, ["branch", "part"])
-    return placed.select("branch", (F.col("at") + F.col("shift")).alias("position"), "size", "node", "row"), largest
-
-
 def _fold_blocks(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
     """Each node's ancestor ``levels`` up, or its branch's top if that is nearer, and the proof so far.
 
@@ -82,7 +54,8 @@ def _fold_blocks(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
 
 def _prove(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
     """Leaves as (branch, row, top, proof), and a table of the branches' tops (branch, node)."""
-    nodes, largest = _place(leaves)
+    nodes = number_rows(leaves, "branch", "order", "node")
+    largest = nodes.agg(F.max("size")).first()[0] or 0
     folds = []
     while largest > 1 or not folds:
         levels, block = 1, fanout

@@ -12,86 +12,94 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolith.llm.ranking import number_rows, sum_before
 from repolith.llm.staging import stage, unstage
 from repolith.llm.words import WORD
 
-#: Most sources a mix may have; their sizes and targets are held by the driver and sent to every task.
-MAX_SOURCES = 10_000
 BLOCK_WORDS = 1_024
 #: Parts of a source whose document order is worked out independently.
 _PARTS = 1_024
+#: Slots that one row of the schedule is spread into at once.
+_RUN = 65_536
 
 
-@dataclass(frozen=True)
-class Source:
-    name: str | None
-    size: int
-    target: float
-
-
-def plan_targets(sizes: dict[str | None, int], weights: Sequence[float], share: float, passes: int) -> list[Source]:
-    """Words wanted of each source, in order of name by code point, null last.
+def _unit(sources: DataFrame, wanted: float, passes: int) -> float:
+    """Words per unit of weight at which the sources, none over ``passes`` times its size, give ``wanted`` words.
 
-    ``weights`` are dealt in that order and repeat. The targets sum to
-    ``share`` times all words; none is over ``passes`` times its source, and
-    what that cuts off goes to the others by weight.
+    Each pass fixes the sources that would be over and shares out the rest
+    again. The unit only grows, and few passes settle it.
+    """
+    unit = 0.0
+    while True:
+        over = F.col("source_size") * passes < F.col("weight") * unit
+        sums = sources.agg(
+            F.sum(F.when(over, F.col("source_size"))).alias("fixed"),
+            F.sum(F.when(~over, F.col("weight").cast("decimal(24,9)"))).alias("free"),
+        ).first()
+        if not sums.free:
+            return math.inf
+        following = (wanted - passes * (sums.fixed or 0)) / float(sums.free)
+        if following <= unit:
+            return unit
+        unit = following
+
+
+def plan_targets(sizes: DataFrame, weights: Sequence[float], share: float = 1.0, passes: int = 2) -> DataFrame:
+    """Words wanted of each source: source, source_no, source_size, target.
+
+    ``sizes`` has source and source_size, one row per source. ``weights`` are
+    dealt in order of name by code point, null last, and repeat. The targets
+    sum to ``share`` times all words; none is over ``passes`` times its source,
+    and what that cuts off goes to the others by weight.
     """
     if min(weights) <= 0 or not 0 <= share <= passes:
         raise ValueError("weights must be positive, and the share from 0 to the number of passes")
-    names = sorted(sizes, key=lambda name: (name is None, name or ""))
-    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
-    left, free, target = share * sum(sizes.values()), set(names), {}
-    while free:
-        unit = left / sum(weight[name] for name in names if name in free)
-        over = [name for name in names if name in free and unit * weight[name] > passes * sizes[name]]
-        for name in over or free:
-            target[name] = float(passes * sizes[name]) if over else unit * weight[name]
-        if not over:
-            break
-        left -= sum(target[name] for name in over)
-        free -= set(over)
-    return [Source(name, sizes[name], target[name]) for name in names]
-
-
-def _schedule(docs: DataFrame, counts: list[int]) -> DataFrame:
-    """Table slot, source_no, block: which block fills each slot."""
-    total = sum(counts)
-    chunk = math.isqrt(max(0, total - 1)) + 1
-    step = next(a for a in range(round(total / ((1 + math.sqrt(5)) / 2)) or 1, 2 * total + 2) if math.gcd(a, total) == 1) % max(1, total)
-    bounds = np.cumsum(counts).astype(np.uint64)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch.column("id").to_pylist():
-                slots = np.arange(number * chunk, min(total, (number + 1) * chunk), dtype=np.uint64)
-                # slots * step modulo total, in two parts so that nothing overflows.
-                high, low = slots >> np.uint64(20), slots & np.uint64((1 << 20) - 1)
-                points = (((high * np.uint64(step)) % np.uint64(total) << np.uint64(20)) + low * np.uint64(step)) % np.uint64(total)
-                source = np.searchsorted(bounds, points, side="right").astype(np.int32)
-                order = np.argsort(source, kind="stable")
-                firsts = np.searchsorted(source[order], np.arange(len(counts)))
-                rank = np.empty(len(slots), np.int64)
-                rank[order] = np.arange(len(slots)) - firsts[source[order]]
-                columns = [np.full(len(slots), number, np.int64), slots.astype(np.int64), source, rank]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "slot", "source_no", "place"])
-
-    chunks = docs.sparkSession.range(-(-total // chunk))
-    slots = stage(chunks.mapInArrow(fill, "chunk long, slot long, source_no int, place long"), "slots")
-    earlier = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        slots.groupBy("chunk", "source_no")
-        .count()
-        .select("chunk", "source_no", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    named = sizes.withColumns({"all": F.lit(0), "unnamed": F.col("source").isNull()})
+    numbered = number_rows(named, "all", "unnamed", "source").withColumnRenamed("position", "source_no")
+    dealt = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("source_no") % len(weights) + 1).cast("int"))
+    sources = stage(numbered.select("source", "source_no", "source_size", dealt.alias("weight")), "weighted-sources")
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    target = F.least(F.col("weight") * _unit(sources, share * total, passes), F.col("source_size") * float(passes))
+    return sources.select("source", "source_no", "source_size", target.alias("target"))
+
+
+def _schedule(sources: DataFrame) -> DataFrame:
+    """Table slot, source_no, block: which block fills each slot.
+
+    ``sources`` has source_no and blocks. Their blocks are laid out one source
+    after the other; slot i takes the point i * step modulo the number of all
+    blocks. So each point knows its slot, and slots are ranked per source in parts.
+    """
+    total = sources.agg(F.sum("blocks")).first()[0] or 1
+    near = round(total / ((1 + math.sqrt(5)) / 2)) or 1
+    step = next(a for a in range(near, near + 2 * total) if math.gcd(a, total) == 1)
+    back = pow(step, -1, total) if total > 1 else 0
+    runs = (
+        sum_before(sources, "source_no", "blocks", "first")
+        .where("blocks > 0")
+        .withColumn("run", F.explode(F.expr(f"sequence(0, (blocks - 1) div {_RUN})")))
+        .repartition("source_no", "run")
+    )
+    begin = F.col("first") + F.col("run") * _RUN
+    points = runs.select("source_no", F.explode(F.sequence(begin, F.least(begin + _RUN, F.col("first") + F.col("blocks")) - 1)).alias("point"))
+    slot = (F.col("point").cast("decimal(19,0)") * F.lit(back).cast("decimal(19,0)") % F.lit(total).cast("decimal(19,0)")).cast("long")
+    slots = stage(points.select("source_no", slot.alias("slot")), "slots")
+    slots = slots.withColumn("part", F.expr(f"slot div {math.isqrt(total) + 1}"))
+    earlier = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = slots.groupBy("source_no", "part").count().select(
+        "source_no", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    )
+    place = F.row_number().over(Window.partitionBy("source_no", "part").orderBy("slot")) - 1
+    return slots.withColumn("place", place).join(before, ["source_no", "part"]).select(
+        "slot", "source_no", (F.col("before") + F.col("place")).alias("block")
     )
-    return slots.join(before, ["chunk", "source_no"]).select("slot", "source_no", (F.col("before") + F.col("place")).alias("block"))
 
 
 def _streams(sized: DataFrame) -> DataFrame:
@@ -131,8 +139,7 @@ def plan_mix(
     read. A null source is a source of its own; null and empty texts have no
     words and take no part; repeated rows each take part. See ``plan_targets``
     for the weights. Each source gives its target, rounded to whole words, and
-    no document more than ``passes`` times its words. Raises ValueError for
-    over ``MAX_SOURCES`` sources.
+    no document more than ``passes`` times its words.
     """
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -141,16 +148,11 @@ def plan_mix(
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
     sized = stage(sized, "sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix can have {MAX_SOURCES} sources at most")
-    sources = plan_targets({row.source: row["size"] for row in totals}, weights, share, passes)
-    wanted = [round(source.target) for source in sources]
-    table = docs.sparkSession.createDataFrame(
-        [(i, s.name, s.size, s.target, n) for i, (s, n) in enumerate(zip(sources, wanted, strict=True))],
-        "source_no int, name string, source_size long, target double, wanted long",
-    )
-    named = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    targets = plan_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, passes)
+    wanted = F.round("target").cast("long")
+    blocks = F.ceil(wanted / block_words)
+    sources = stage(targets.withColumns({"wanted": wanted, "blocks": blocks}), "sources")
+    named = sized.alias("sized").join(sources.drop("blocks").withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     documents = stage(_streams(named), "streams")
     unstage(sized)
     begin = F.col("start") + F.col("pass_no") * F.col("source_size")
@@ -164,7 +166,7 @@ def plan_mix(
         .withColumn("first_word", F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0)))
         .withColumn("n_words", F.least("end", (F.col("block") + 1) * block_words) - F.col("begin") - F.col("first_word"))
     )
-    schedule = _schedule(docs, [-(-n // block_words) for n in wanted])
+    schedule = _schedule(sources.select("source_no", "blocks"))
     pieces = pieces.join(schedule, ["source_no", "block"]).select(
         "slot", "source_no", "start", "doc_id", "row_hash", "pass_no", "first_word", "n_words"
     )
@@ -183,7 +185,7 @@ def cut(text: str, pieces: list[tuple[int, int]]) -> list[str]:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, passes: int = 2) -> DataFrame:
-    """The mix of ``plan_mix`` as rows: the columns of ``docs``, with ``text`` cut to the piece, and ``mix_slot``.
+    """The mix of ``plan_mix`` as rows: the columns of ``docs``, with ``text`` cut to the piece, and ``mix_slot`` (in place of one there).
 
     Rows in order of mix_slot are the training order; rows of one slot stand
     together in any order.
@@ -215,6 +217,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, p
 
     part = F.arrow_udf(parts, "array<struct<slot:long,text:string>>")("row.text", "mix_pieces")
     return texts.join(pieces, ["mix_row", "mix_doc"]).select("row", F.explode(part).alias("part")).select(
-        *(F.col("part.text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
+        *(F.col("part.text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "mix_slot"),
         F.col("part.slot").alias("mix_slot"),
     )

@@ -220,6 +220,30 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(docs, rows):
     assert sum(len(WORD.findall(r.text)) for r in whole.collect()) == sum(sizes.values())
 
 
+def _targets_by_hand(sizes, weights, share, passes):
+    """Share out in turns; who would be over its limit gets that, and the others share again."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+    left, free, target = share * sum(sizes.values()), set(names), {}
+    while free:
+        unit = left / sum(weight[name] for name in free)
+        over = {name for name in free if unit * weight[name] > passes * sizes[name]}
+        target |= {name: passes * sizes[name] if over else unit * weight[name] for name in over or free}
+        left -= sum(target[name] for name in over)
+        free = free - over if over else set()
+    return target
+
+
+@pytest.mark.parametrize(("n", "share"), [(20_000, 1.5), (7, 1.5), (7, 2.0), (1, 0.0)])
+def test_targets_of_many_sources_equal_sharing_by_hand(spark, n, share):
+    rng = random.Random(n)
+    sizes = {f"site{i}": int(1.5 ** rng.uniform(0, 25)) for i in range(n)} | {None: 40, "é": 0}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r.source: r.target for r in mixing.plan_targets(table, (5, 2, 1), share, 2).collect()}
+    expected = _targets_by_hand(sizes, (5, 2, 1), share, 2)
+    assert got.keys() == expected.keys() and all(got[k] == pytest.approx(expected[k]) for k in got)
+
+
 def test_quality_model_tells_shouting_from_prose(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(_prose(rng, 60)) if i % 2 else "!! ".join(_prose(rng, 60)).upper()) for i in range(300)]
