@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolith.llm.staging import stage
+from repolith.llm.staging import stage, unstage
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,6 +30,9 @@ def components(links: DataFrame) -> DataFrame:
         near = stage(near, "labels")
         up = near.select(F.col("id").alias("component"), F.col("component").alias("top"))
         after = stage(near.join(up, "component").select("id", F.col("top").alias("component")), "labels")
-        if labels.join(after.withColumnRenamed("component", "now"), "id").where("component <> now").isEmpty():
+        settled = labels.join(after.withColumnRenamed("component", "now"), "id").where("component <> now").isEmpty()
+        unstage(near, labels)
+        if settled:
+            unstage(both)
             return after
         labels = after

@@ -14,7 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolith.llm.components import components
@@ -76,31 +77,41 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingle set of each text, with its document's hubs passed on."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 sets = _lists([shingles(encode(t.as_py(), lower=True), shingle_words) for t in part.column("text")])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("hubs"), sets], ["id", "hubs", "shingles"])
+
+    return docs.select("doc_id", "hubs", "text").mapInArrow(build, "id long, hubs array<long>, shingles array<long>")
+
+
+def _similar(one: str, two: str, percent: int) -> F.Column:
+    shared, sizes = F.size(F.array_intersect(one, two)), F.size(one) + F.size(two)
+    return shared * (100 + percent) >= sizes * percent
+
 
-    return docs.mapInArrow(build, "id long, shingles array<long>")
+def _hub_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents b and their hubs a; each set is sent once per hub, a hub's own once."""
+    members = sets.select(F.col("id").alias("b"), "shingles", F.explode("hubs").alias("a"))
+    hubs = sets.select(F.col("id").alias("a"), F.col("shingles").alias("hub_shingles"))
+    hubs = hubs.join(members.select("a").distinct(), "a", "left_semi")
+    return members.join(hubs, "a").where(_similar("shingles", "hub_shingles", percent)).select("a", "b")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-        .where(F.col("shared") * (100 + percent) >= F.col("sizes") * percent)
-        .select("a", "b")
+    left, right = (
+        sets.select(F.col("id").alias(end), F.col("shingles").alias(name)).join(pairs.select(end).distinct(), end, "left_semi")
+        for end, name in (("a", "left"), ("b", "right"))
     )
+    return pairs.join(left, "a").join(right, "b").where(_similar("left", "right", percent)).select("a", "b")
 
 
-def _rest(crowded: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(crowded: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that the comparison with hubs leaves open, found exactly without pairing whole buckets.
 
     Only buckets of three or more with a member outside the hub's component can
@@ -142,13 +153,16 @@ def _rest(crowded: DataFrame, labels: DataFrame, sets: DataFrame, percent: int)
     unstage(members, open_buckets, docs, tokens, counts)
     one, two = heads.where("stray").alias("one"), heads.alias("two")
     most = F.least("one.left", "two.left") * (100 + percent)
-    return (
+    pairs = (
         one.join(two, F.col("one.token") == F.col("two.token"))
         .where("one.label <> two.label")
         .where(most >= (F.col("one.size") + F.col("two.size")) * percent)
         .select(F.least("one.doc", "two.doc").alias("a"), F.greatest("one.doc", "two.doc").alias("b"))
         .distinct()
     )
+    pairs = stage(pairs, "open-pairs")
+    unstage(heads)
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,24 +194,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .where("members > 1")
         .select("bucket", "members", F.col("hub.doc").alias("hub"), F.col("hub.size").alias("hub_size"))
     )
-    crowded = stage(buckets.join(stage(hubs, "hubs"), "bucket"), "crowded")
-    sets = stage(
-        _shingle_sets(docs.join(crowded.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_words),
-        "shingle-sets",
-    )
+    crowded = stage(buckets.join(hubs, "bucket"), "crowded")
     near_size = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
-    pairs = crowded.where("doc <> hub").where(near_size).select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    links = stage(_confirm(pairs, sets, percent), "hub-links")
+    compared = F.when(near_size & (F.col("doc") != F.col("hub")), F.col("hub"))
+    compared = crowded.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set(compared).alias("hubs"))
+    sets = _shingle_sets(docs.join(compared, "doc_id"), shingle_words)
+    if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Copies of a row would count its shingles more than once.
+        sets = sets.groupBy("id").agg(F.min(F.struct("shingles", "hubs")).alias("one")).select("id", "one.hubs", "one.shingles")
+    sets = stage(sets, "shingle-sets")
+    links = stage(_hub_links(sets, percent), "hub-links")
     labels = components(links)
-    pairs = stage(_rest(crowded, labels, sets, percent), "open-pairs")
+    pairs = _open_pairs(crowded, labels, sets, percent)
     more = stage(_confirm(pairs, sets, percent), "open-links")
     unstage(crowded, sets, pairs)
     if not more.isEmpty():
+        unstage(labels)
         labels = components(links.union(more))
     named = stage(
         classes.join(labels, classes.doc == labels.id, "left").select("digest", F.coalesce("component", "doc").alias("component")),
         "class-components",
     )
+    unstage(classes, links, more, labels)
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return signed.join(named, "digest", "left").select(
         "doc_id",
@@ -207,12 +225,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Table key, row, with a key for each row that stays the same when it is read again.
+
+    A row of a stored table is known by its file and place there. Other rows
+    get a key by being written.
+    """
+    place = {name: F.col(f"_metadata.{name}") for name in ("file_path", "row_index")}
+    try:
+        paths = docs.select(place["file_path"].alias("file_path")).distinct()
+        placed = docs.select(place["file_path"].alias("file_path"), place["row_index"].alias("place"), F.struct("*").alias("row"))
+    except AnalysisException:
+        return stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    # One row per file: small enough for one window.
+    files = stage(paths.withColumn("file_no", F.row_number().over(Window.orderBy("file_path"))), "files")
+    key = F.shiftleft(F.col("file_no").cast("long"), 40) + F.col("place")
+    return placed.join(files, "file_path").select(key.alias("key"), "row")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near copies: that of the smallest doc_id, null last.
 
     Rows are told apart by a key of their own, so doc_id may be null or repeated.
     """
-    keyed = stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    keyed = _with_row_keys(docs)
     found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), shingle_words, percent)
     copies = found.where("not kept").select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
     copies = stage(copies, "near-copies")

@@ -84,6 +84,24 @@ def test_large_group_of_near_copies_keeps_every_link(spark):
     test_near_duplicates_equal_all_pairs(spark.createDataFrame(rows, SCHEMA), rows, 3, 85)
 
 
+def test_repeated_rows_lose_no_link(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    once = {(r.doc_id, r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs, 3, 85).collect()}
+    copies = docs.union(docs).union(docs).union(docs)
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in neardup.near_duplicates(copies, 3, 85).collect()) == {r: 4 for r in once}
+
+
+def test_stored_documents_are_filtered_without_copying_them(spark, rows, tmp_path):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs.repartition(5).write.parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    made = lambda: {name for name in os.listdir(spark.conf.get("spark.checkpoint.dir") + "/runs") if name.startswith("keyed-documents")}
+    before = made()
+    kept = neardup.drop_near_duplicates(stored, 3, 85)
+    assert kept.columns == stored.columns and made() == before
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in neardup.near_duplicates(docs, 3, 85).where("kept").collect()}
+
+
 def test_repeated_passages_equal_brute_force(docs, rows):
     window, counts, words = 35, Counter(), {}
     for doc_id, text, *_ in rows:
