@@ -48,7 +48,7 @@ class QualityCheckError(ValueError):
 
     def __init__(self, failures: list[str]):
         self.failures = failures
-        super().__init__(f"Quality checks failed: {failures}")
+        super().__init__(f"the table did not hold up to {len(failures)} of its checks; " + "; ".join(failures))
 
 
 def _row_values(table: DataFrame, as_of: Column) -> DataFrame:
@@ -119,7 +119,8 @@ def check(table: DataFrame, name: str, value: Column | str, condition: Callable[
 
 
 def failures(report_rows) -> list[str]:
-    return [f"{r['name']}: {r['message']} (got {r['value']})" for r in report_rows if not r["passed"]]
+    """One text for each check that did not pass: its name, what it counted and what it asks for."""
+    return [f"{r['name']} counted {r['value']}, but {r['message']}" for r in report_rows if not r["passed"]]
 
 
 def enforce(report: DataFrame) -> list:

@@ -243,10 +243,19 @@ def drop_internal(df: DataFrame, model: RecordModel = REPO_MODEL) -> DataFrame:
     return df.drop(*_internal(model), DOC, IS_OBJECT)
 
 
+def _plain_decimal(raw: Column) -> Column:
+    """A number that JSON holds with an exponent, written out; NULL if it has too many digits for that."""
+    number = F.try_variant_get(raw, "$", "double")
+    fraction = F.rtrim(number.try_cast("decimal(38,18)").cast("string"), F.lit("0"))
+    return F.when(F.floor(number) == number, number.try_cast("decimal(38,0)").cast("string")).otherwise(fraction)
+
+
 def reject_id(model: RecordModel = REPO_MODEL) -> Column:
-    """The key member as text: a string as is, anything else as JSON; NULL if absent or null."""
+    """The key member as text: a string as is, a number in decimal, anything else as JSON; NULL if absent or null."""
     raw, typ = F.col(MEMBERS)[model.key], F.col(_t(model.key))
-    text = F.when(typ == "STRING", F.variant_get(raw, "$", "string")).otherwise(F.to_json(raw))
+    text = (F.when(typ == "STRING", F.variant_get(raw, "$", "string"))
+            .when(typ == "DOUBLE", F.coalesce(_plain_decimal(raw), F.to_json(raw)))
+            .otherwise(F.to_json(raw)))
     return F.when(F.col(IS_OBJECT) & typ.isNotNull() & (typ != "VOID"), text)
 
 

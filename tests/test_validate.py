@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repolith.model import REPO_COLUMNS
+from repolith.operators import validate as v
 from repolith.plans import feed as feed_jobs
 from tests import record_rules
 
@@ -133,3 +134,11 @@ def test_quarantine_by_run_sums_to_the_reason_summary(spark, sf_dir):
     for r in per_run:
         totals[r.field] = totals.get(r.field, 0) + r.rejects
     assert totals == {r.field: r.rejects for r in feed_jobs.reject_reason_summary(spark, sf_dir).collect()}
+
+
+def test_rejected_ids_are_written_in_decimal(spark):
+    ids = ["1e10", "1.5e3", "2.5e-3", "12.0", "7", '"x"', "null", "true"]
+    rows = [(i, f'{{"id": {text}}}') for i, text in enumerate(ids)]
+    df = v.validate(v.parse_json_text(spark.createDataFrame(rows, "n int, record string"), "record"))
+    got = {r.n: r.rid for r in df.select("n", v.reject_id().alias("rid")).collect()}
+    assert [got[i] for i in range(len(ids))] == ["10000000000", "1500", "0.0025", "12.0", "7", "x", None, "true"]
