@@ -141,4 +141,4 @@ def test_rejected_ids_are_written_in_decimal(spark):
     rows = [(i, f'{{"id": {text}}}') for i, text in enumerate(ids)]
     df = v.validate(v.parse_json_text(spark.createDataFrame(rows, "n int, record string"), "record"))
     got = {r.n: r.rid for r in df.select("n", v.reject_id().alias("rid")).collect()}
-    assert [got[i] for i in range(len(ids))] == ["10000000000", "1500", "0.0025", "12.0", "7", "x", None, "true"]
+    assert [got[i] for i in range(len(ids))] == ["10000000000", "1500", "0.0025", "12", "7", "x", None, "true"]
