@@ -109,7 +109,7 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence notices found in documents."""
+    """Licence notices found anywhere in documents: alone, in longer lines, in comments and as tags."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 

@@ -334,7 +334,68 @@ def test_license_notices(spark):
     texts = ["Some prose that goes before it.\nreleased under the MIT license\nand more prose after it", mit.replace(" without restriction", "\nwithout restriction"), "the license of a car", None, "", "MIT"]
     rows = [(i, t) for i, t in enumerate(texts)]
     got = licenses.scan_licenses(spark.createDataFrame(rows + rows[:1], "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.notice_no, r.license_id) for r in got) == [(0, 1, "MIT"), (1, 2, "MIT")]
+    assert sorted((r.doc_id, r.notice_no, r.license_id) for r in got) == [(0, 1, "MIT"), (1, 1, "MIT")]
+
+
+def _gnu_header(mark):
+    """The usual header of a source file, wrapped in a comment."""
+    lines = [
+        "This program is free software: you can redistribute it and/or modify",
+        "it under the terms of the GNU General Public License as published by",
+        "the Free Software Foundation, either version 3 of the License, or",
+        "(at your option) any later version.",
+        "",
+        "This program is distributed in the hope that it will be useful,",
+        "but WITHOUT ANY WARRANTY; without even the implied warranty of",
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    ]
+    return "\n".join(f"{mark} {line}" for line in lines)
+
+
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        ("# SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+        ("name: tool\nLicense: Apache 2.0\nversion: 3", ["Apache-2.0"]),
+        ("The tool is small, and it is released under the MIT License by its three authors, who like it.", ["MIT"]),
+        ("import os\n" + _gnu_header("#") + "\nprint(1)", ["GPL-3.0"]),
+        ("/*\n" + _gnu_header(" *") + "\n */", ["GPL-3.0"]),
+        ("Code is under the MIT License, and texts are under the CC BY-SA 4.0 License.", ["MIT", "CC-BY-SA-4.0"]),
+        ("We drove under the bridge with a driving license. The Apache 2.0 server answered. License-Identifier: none", []),
+    ],
+)
+def test_license_notices_are_found_where_they_stand(spark, text, found):
+    docs = spark.createDataFrame([(7, text)], "doc_id long, text string")
+    assert [r.license_id for r in licenses.scan_licenses(docs).orderBy("notice_no").collect()] == found
+
+
+def test_license_runs_equal_comparing_every_run(spark):
+    """Each text with a run similar to a template has a notice, and no other has; runs are compared one by one."""
+    rng = random.Random(3)
+    templates = {"A": ("one two three four five six seven eight nine ten",), "B": ("red green blue red green black white",)}
+
+    def pairs(words):
+        return set(zip(words, words[1:]))
+
+    texts = []
+    for _ in range(300):
+        words = rng.choice(list(templates.values()))[0].split()
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(len(words))] = rng.choice(["x", "y", "the"])
+        texts.append(["pre"] * rng.randint(0, 12) + words + ["post"] * rng.randint(0, 12))
+    expected = set()
+    for i, words in enumerate(texts):
+        for (template,) in templates.values():
+            whole = template.split()
+            for at in range(max(1, len(words) - len(whole) + 1)):
+                run = pairs(words[at : at + len(whole)])
+                if 2 * len(run & pairs(whole)) >= 0.8 * (len(run) + len(pairs(whole))):
+                    expected.add(i)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = licenses.scan_licenses(docs, templates).collect()
+    assert 50 < len(expected) < 300
+    assert {r.doc_id for r in got} == expected and len(got) == len(expected)
 
 
 def test_license_notices_name_the_right_one_of_similar_licenses(spark):
