@@ -330,7 +330,7 @@ def test_likelihood_sums_over_all_segmentations(docs, rows):
 
 
 def test_license_notices(spark):
-    mit = licenses.TEMPLATES["MIT"][2]
+    mit = licenses.TEMPLATES["MIT"][-1]
     texts = ["Some prose that goes before it.\nreleased under the MIT license\nand more prose after it", mit.replace(" without restriction", "\nwithout restriction"), "the license of a car", None, "", "MIT"]
     rows = [(i, t) for i, t in enumerate(texts)]
     got = licenses.scan_licenses(spark.createDataFrame(rows + rows[:1], "doc_id long, text string")).collect()
@@ -404,7 +404,7 @@ def test_license_notices_name_the_right_one_of_similar_licenses(spark):
         " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     )
     work = "This work is licensed under the Creative Commons Attribution{} 4.0 International License."
-    conditions = licenses.TEMPLATES["BSD-2-Clause"][1]
+    conditions = licenses.TEMPLATES["BSD-2-Clause"][-1]
     notices = {
         "GPL-2.0": header.format("program", "", "2"),
         "GPL-3.0": header.format("program", "", "3"),
