@@ -173,6 +173,14 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             unstage(wider)
 
 
+def _once(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """``docs`` with one row for each of the keys in ``copied``."""
+    found = copied.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & F.col("text_hash").eqNullSafe(F.col("of_hash"))
+    copies = docs.join(found, same, "left_semi").groupBy("doc_id", "text_hash").agg(F.min("text").alias("text"))
+    return docs.join(found, same, "left_anti").union(copies)
+
+
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Texts without the words of any ``window``-word passage that occurs more than once.
 
@@ -186,7 +194,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 2:
         raise ValueError("a passage has two words at least")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    ranges = _ranges(repeated_windows(docs, window))
+    # All passages of a row that is there twice are repeated, so one such row is enough for judging the others.
+    copied = stage(docs.groupBy("doc_id", "text_hash").count().where("count > 1").drop("count"), "repeated-rows")
+    repeated = repeated_windows(docs if copied.isEmpty() else _once(docs, copied), window)
+    whole = F.lit(None).cast("int")
+    ranges = _ranges(repeated.union(copied.select("doc_id", "text_hash", whole.alias("first"), whole.alias("last"))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +208,10 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 for text, spans in zip(part.column("text"), part.column("ranges"), strict=True):
                     words = encode(text.as_py()).split()
                     edge = np.zeros(len(words) + 1, dtype=np.int64)
-                    for span in spans.as_py() or ():
+                    spans = spans.as_py() or []
+                    if any(span["first"] is None for span in spans):  # a repeated row
+                        spans = [{"first": 0, "last": len(words) - window}] if len(words) >= window else []
+                    for span in spans:
                         edge[span["first"]] += 1
                         edge[span["last"] + window] -= 1
                     stay = np.cumsum(edge)[:-1] == 0
