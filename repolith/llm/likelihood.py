@@ -5,9 +5,9 @@ the sum over all of them, which a forward recursion over the characters gives
 without listing them. Piece probabilities come from the corpus: the vocabulary
 itself segments the distinct training words, and the pieces are counted.
 
-A word met in training also has an edge from its start to its end, weighted by
-its count less a discount; the discounts of all words together weigh the
-lattice. So frequent words cost what they should, and new ones are spelled.
+A text is its words and one end, which is counted like a piece. No piece spans
+two words, so the probability of a text is the product of those of its words
+and of the end.
 
 Each distinct word is scored once, in a table of words. The most frequent words
 travel to the documents; rare ones are joined.
@@ -39,10 +39,11 @@ _SPACE = "▁"
 
 @dataclass
 class Lattice:
-    """Log probabilities (base 10) of pieces and of single bytes."""
+    """Log probabilities (base 10) of pieces, of single bytes and of a text's end."""
 
     pieces: dict[str, float]
     bytes_: list[float]
+    end: float = 0.0
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
@@ -64,23 +65,6 @@ class Lattice:
         return forward[-1]
 
 
-@dataclass
-class WordModel:
-    """The lattice with an edge for each whole word: ``discount`` is taken off its count, ``rest`` weighs the pieces."""
-
-    lattice: Lattice
-    discount: float
-    rest: float
-    total: float
-
-    def word(self, word: str, count: int) -> float:
-        """Log probability of a word that occurs ``count`` times in training."""
-        spelled = math.log10(self.rest) + self.lattice.spelled(word)
-        whole = math.log10(count - self.discount) if count else -math.inf
-        best = max(whole, spelled)
-        return best + math.log10(10 ** (whole - best) + 10 ** (spelled - best)) - math.log10(self.total)
-
-
 def _count_words(docs: DataFrame) -> DataFrame:
     """Every distinct word, with its count in the training texts (0 if it is only in others)."""
 
@@ -107,8 +91,8 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _learn_pieces(words: DataFrame, model: bytes) -> Lattice:
-    """Piece probabilities from the vocabulary's own segmentation of the words, each piece once more than seen."""
+def _learn_pieces(words: DataFrame, ends: int, model: bytes) -> Lattice:
+    """Piece probabilities from the vocabulary's own segmentation of the words (word, n), each piece once more than seen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -117,23 +101,25 @@ def _learn_pieces(words: DataFrame, model: bytes) -> Lattice:
             for at in range(0, batch.num_rows, 10_000):
                 texts = [word.decode("utf-8", "replace") for word in batch.column("word").slice(at, 10_000).to_pylist()]
                 pieces = processor.encode(texts, num_threads=1)
-                found += np.bincount(np.fromiter((i for word in pieces for i in word), np.int64), minlength=len(found))
+                times = np.repeat(batch.column("n").slice(at, 10_000).to_numpy(), [len(word) for word in pieces])
+                np.add.at(found, np.fromiter((i for word in pieces for i in word), np.int64), times)
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["piece", "n"])
 
     # At most one row per piece of the vocabulary.
-    rows = words.select("word").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    rows = words.select("word", "n").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     counts = np.ones(processor.vocab_size())
     for row in rows:
         counts[row.piece] += row.n
+    total = counts.sum() + ends + 1
     pieces, single = {}, [0.0] * 256
-    for i, log in enumerate(np.log10(counts / counts.sum()).tolist()):
+    for i, log in enumerate(np.log10(counts / total).tolist()):
         if processor.is_byte(i):
             single[int(processor.id_to_piece(i)[3:-1], 16)] = log
         elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
             pieces[processor.id_to_piece(i)] = log
-    return Lattice(pieces, single)
+    return Lattice(pieces, single, math.log10((ends + 1) / total))
 
 
 def score_texts(docs: DataFrame, learn: Column, model_path: str) -> DataFrame:
@@ -153,20 +139,14 @@ def score_texts(docs: DataFrame, learn: Column, model_path: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     words = stage(_count_words(docs), "words")
     ends = docs.where("learn").count()
-    in_words, known_words, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
+    in_words, known_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     train_tokens, kinds = in_words + ends, known_words + (ends > 0)
-    # The usual estimate of the discount, from the words that occur once and twice.
-    discount = (once + 1) / (once + 2 * twice + 2)
-    total = in_words + max(ends, 1) + 1
-    lattice = WordModel(_learn_pieces(words.where("n > 0"), model), discount, discount * known_words + 1, total)
+    lattice = _learn_pieces(words.where("n > 0"), ends, model)
 
-    def weigh(texts: pa.Array, counts: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), counts.to_pylist(), strict=True)
-        return pa.array([lattice.word(word.decode("utf-8", "surrogatepass"), n) for word, n in pairs], pa.float64())
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array([lattice.spelled(word.decode("utf-8", "surrogatepass")) for word in texts.to_pylist()], pa.float64())
 
-    scored = stage(words.select("word", "n", F.arrow_udf(weigh, "double")("word", "n").alias("score")), "scored-words")
+    scored = stage(words.select("word", "n", F.arrow_udf(weigh, "double")("word").alias("score")), "scored-words")
     common = {
         row.word: (math.log10(row.n + 1), row.score, int(row.n > 0))
         for row in scored.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toLocalIterator()
@@ -222,7 +202,7 @@ def score_texts(docs: DataFrame, learn: Column, model_path: str) -> DataFrame:
         (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + math.log10(ends + 1) - n_tokens * math.log10(train_tokens + kinds + 1)).alias("base_score"),
-        (F.col("score") + math.log10(max(ends, 1) / total)).alias("score"),
+        (F.col("score") + lattice.end).alias("score"),
     )
 
 

@@ -7,9 +7,11 @@ import os
 import random
 import re
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from repolith.llm import decontaminate, licenses, likelihood, mixing, neardup, pii, quality, substring, tokens, topk
@@ -115,6 +117,21 @@ def test_repeated_passages_equal_brute_force(docs, rows):
     assert got == expected
 
 
+def test_passages_of_many_times_repeated_rows(spark, rows):
+    some = [(i, text) for i, text, *_ in rows[8:40]]
+    hot = (None, " ".join(_prose(random.Random(1), 200)))
+    part = (900, " ".join(hot[1].split()[20:60] + ["alone"]))
+    short = (901, "only three words")
+    table = some * 4 + [hot] * 1_000 + [part] + [short] * 2 + [(902, None)] * 2
+    got = Counter(tuple(r) for r in substring.remove_repeats(spark.createDataFrame(table, "doc_id long, text string"), 35).collect())
+    expected = Counter({(None, 200, 200, ""): 1_000, (900, 41, 40, "alone"): 1, (901, 3, 0, short[1]): 2, (902, 0, 0, ""): 2})
+    for doc_id, text in some:
+        words = text.split()
+        gone = len(words) if len(words) >= 35 else 0
+        expected[doc_id, len(words), gone, "" if gone else " ".join(words)] += 4
+    assert got == expected
+
+
 def test_personal_data_equals_the_plain_patterns():
     patterns = (
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -326,7 +343,30 @@ def test_likelihood_sums_over_all_segmentations(docs, rows):
     for i, words in texts.items():
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), counts.total())
         assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in words))
-        assert math.isfinite(got[i].score) and got[i].score < 0
+    _check_lattice_scores(texts, got, path)
+
+
+def _check_lattice_scores(texts, got, path):
+    """Scores against piece counts taken word by word, and a plain sum over the segmentations of each word."""
+    processor = sentencepiece.SentencePieceProcessor(model_file=path)
+    seen, ends = Counter(), 1
+    for i, words in texts.items():
+        if i % 3:
+            ends += 1
+            for word in words[:-1]:
+                seen.update(processor.encode(word))
+    total = seen.total() + processor.vocab_size() + ends
+    special = lambda i: processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i) or processor.is_byte(i)
+    chance = {processor.id_to_piece(i): (seen[i] + 1) / total for i in range(processor.vocab_size()) if not special(i)}
+
+    @lru_cache(maxsize=None)
+    def spell(text):
+        return sum(chance.get(text[:n], 0) * spell(text[n:]) for n in range(1, len(text) + 1)) if text else 1.0
+
+    for i, words in texts.items():
+        if all(len(word) < 100 for word in words[:-1]):
+            expected = sum(math.log10(spell("▁" + word)) for word in words[:-1]) + math.log10(ends / total)
+            assert got[i].score == pytest.approx(expected)
 
 
 def test_license_notices(spark):
