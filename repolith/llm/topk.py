@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS, BLOCK_QUERIES = 4_096, 1_024
 
 
-def _reach(queries: np.ndarray, vectors: np.ndarray, same: np.ndarray, k: int) -> np.ndarray:
-    """Mask (query, vector) of the vectors that may be among the query's best k."""
+def _reach(queries: np.ndarray, vectors: np.ndarray, same: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    """Mask (query, vector) of the vectors that may be among the query's best k, and how deep the lists were read."""
     ordered = np.sort(vectors, axis=0)
     count = len(vectors)
     positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
-    depth = max(1, count // 8)
+    step = max(1, count // 8)
+    depth = min(count, 2 * step)
     while True:
         top, bottom = ordered[count - depth], ordered[depth - 1]
         # An unread value lies between the last one read and the end of its list.
@@ -36,8 +37,8 @@ def _reach(queries: np.ndarray, vectors: np.ndarray, same: np.ndarray, k: int) -
         floor = np.partition(lower, -k, axis=1)[:, -k] if count >= k else np.full(len(queries), -np.inf)
         open_ = (upper >= floor[:, None]) & ~same
         if depth == count or open_.mean() <= 0.02:
-            return open_
-        depth = min(count, depth * 2)
+            return open_, depth
+        depth = min(count, depth + step)
 
 
 def search_block(
@@ -45,7 +46,7 @@ def search_block(
 ) -> list[tuple[int, int, int]]:
     """(query_id, vec_id, score) of each query's best k of these vectors, ties to the smaller vec_id."""
     out = []
-    reach = _reach(queries, vectors, query_ids[:, None] == vector_ids[None, :], k)
+    reach, _ = _reach(queries, vectors, query_ids[:, None] == vector_ids[None, :], k)
     for query_id, query, open_ in zip(query_ids.tolist(), queries, reach, strict=True):
         left = np.flatnonzero(open_)
         scores = vectors[left] @ query

@@ -326,6 +326,16 @@ def test_top_vectors_equal_a_full_scan(spark, monkeypatch):
     assert sorted(tuple(r) for r in got) == expected
 
 
+def test_lists_are_not_read_to_their_end():
+    vectors = np.random.default_rng(4).integers(-256, 256, (2_000, 64)).astype(float)
+    queries = vectors[:40]
+    same = np.arange(40)[:, None] == np.arange(2_000)[None, :]
+    open_, depth = topk._reach(queries, vectors, same, 5)
+    scores = np.where(same, -np.inf, queries @ vectors.T)
+    assert depth < 2_000 and open_.mean() < 0.02
+    assert (np.where(open_, scores, -np.inf).max(axis=1) == scores.max(axis=1)).all()
+
+
 def test_likelihood_sums_over_all_segmentations(docs, rows):
     pieces = {"▁": -1.0, "▁a": -1.2, "a": -0.7, "ab": -1.1, "b": -0.9, "▁ab": -2.0}
     lattice = likelihood.Lattice(pieces, [-3.0] * 256)
