@@ -37,12 +37,19 @@ def bookmark_value(marks: DataFrame, key: str) -> datetime | None:
 
 
 def incremental_filter(records: DataFrame, since: datetime | None, full_refresh: bool = False,
-                       column: str = "updated_at") -> DataFrame:
-    """Records updated at or after ``since`` (UTC if without a zone); all on a full refresh or without a bookmark."""
+                       column: str = "updated_at", day: str | None = None) -> DataFrame:
+    """Records updated at or after ``since`` (UTC if without a zone); all on a full refresh or without a bookmark.
+
+    ``day`` names a column with the UTC day of ``column``. If the records are
+    stored in a folder per day, folders of days before ``since`` are not read.
+    """
     if full_refresh or since is None:
         return records
     # A time without a zone would be read in the zone of the machine.
-    return records.filter(F.col(column) >= F.lit(since if since.tzinfo else since.replace(tzinfo=timezone.utc)))
+    since = since if since.tzinfo else since.replace(tzinfo=timezone.utc)
+    if day is not None:
+        records = records.filter(F.col(day) >= F.lit(since.astimezone(timezone.utc).date()))
+    return records.filter(F.col(column) >= F.lit(since))
 
 
 def advance_bookmarks(marks: DataFrame, loaded: DataFrame, key: str, column: str = "updated_at") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -69,6 +70,23 @@ def test_incremental_filter_is_inclusive(spark, sf_dir):
     assert feed_jobs.incremental_filter(spark, sf_dir, full_refresh=True).count() == everything.count()
 
 
+def test_incremental_load_reads_only_days_since_the_bookmark(spark, tmp_path):
+    days = [("2023-12-31T23:59:59Z", 1), ("2024-01-10T01:00:00Z", 2), ("2024-01-10T12:00:00Z", 3), ("2024-01-20T00:00:00Z", 4), ("never", 5)]
+    # The newest update arrived first and the oldest last.
+    rows = [(9 - i, 1, 1, i, json.dumps(_repo(i, day))) for day, i in days]
+    landed = spark.createDataFrame(rows, "feed_seq long, run_id long, page int, pos int, record string")
+    bronze = ingest.write_bronze(landed, ingest.FEED_SPEC, f"{tmp_path}/bronze")
+    assert {p.name for p in (tmp_path / "bronze/valid=1").glob("updated_day=*")} == {f"updated_day={d}" for d in ("2023-12-31", "2024-01-10", "2024-01-20")}
+    load = ingest.records_to_load(bronze, ingest.FEED_SPEC, dt.datetime(2024, 1, 10, 12))
+    assert {r.id for r in load.collect()} == {3, 4}
+    plan = load._jdf.queryExecution().executedPlan().toString()
+    assert "updated_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    # A file that cannot be read shows that older days are left alone.
+    for file in (tmp_path / "bronze/valid=1/updated_day=2023-12-31").glob("*.parquet"):
+        file.write_bytes(b"not a table")
+    assert load.count() == 2
+
+
 def test_page_ingest_candidate_is_scan_filter_merge(spark, sf_dir):
     from pyspark.sql import functions as F
 
