@@ -111,57 +111,73 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_similar("left", "right", percent)).select("a", "b")
 
 
+def _changes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` (hub, doc, ...) with the shingles that only one of the two has; a hub's set is sent once."""
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    hubs = hubs.join(members.select("hub").distinct(), "hub", "left_semi")
+    changed = F.concat(F.array_except("shingles", "hub_shingles"), F.array_except("hub_shingles", "shingles"))
+    return (
+        members.join(sets.select(F.col("id").alias("doc"), "shingles"), "doc")
+        .join(hubs, "hub")
+        .select(*members.columns, changed.alias("changed"))
+    )
+
+
 def _open_pairs(crowded: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that the comparison with hubs leaves open, found exactly without pairing whole buckets.
 
     Only buckets of three or more with a member outside the hub's component can
-    hide a link. Members are compared by the prefix filter: with shingles in
-    order of rarity, similar sets share one of their first few, early enough
-    for the rest to reach the needed overlap.
+    hide a link. Members are compared by their changes against the hub, so what
+    all texts of one template share plays no part. Two sets differ by as much
+    as their changes do; if they are similar, and not both similar to the hub,
+    their changes overlap. With changes in order of rarity, the first common
+    one comes early enough for the rest to reach the needed overlap.
     """
     named = labels.select(F.col("id").alias("doc"), F.col("component").alias("label"))
     hubs = labels.select(F.col("id").alias("hub"), F.col("component").alias("hub_label"))
     members = (
-        crowded.where("members > 2")
+        crowded.where("members > 2 and doc <> hub")
         .join(named, "doc", "left")
         .join(hubs, "hub", "left")
-        .select("bucket", "doc", "size", F.coalesce("label", "doc").alias("label"), F.coalesce("hub_label", "hub").alias("hub_label"))
+        .select("bucket", "hub", "hub_size", "doc", "size", F.coalesce("label", "doc").alias("label"), F.coalesce("hub_label", "hub").alias("hub_label"))
         .withColumn("stray", F.col("label") != F.col("hub_label"))
     )
     members = stage(members, "members")
-    open_buckets = stage(members.where("stray").select("bucket").distinct(), "open-buckets")
-    docs = (
-        members.join(open_buckets, "bucket", "left_semi")
-        .groupBy("doc", "label", "size")
-        .agg(F.max("stray").alias("stray"))
-    )
-    docs = stage(docs, "open-documents")
-    tokens = stage(
-        docs.join(sets.withColumnRenamed("id", "doc"), "doc").select("doc", "label", "size", "stray", F.explode("shingles").alias("token")),
-        "tokens",
-    )
-    counts = stage(tokens.groupBy("token").count(), "token-counts")
-    keep = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    open_buckets = members.where("stray").select("bucket").distinct()
+    open_members = members.join(open_buckets, "bucket", "left_semi").select("hub", "hub_size", "doc", "size", "label", "stray").distinct()
+    changes = stage(_changes(open_members, sets), "changes")
+    tokens = changes.select("hub", "doc", F.explode("changed").alias("token"))
+    common = tokens.groupBy("hub", "token").count().where("count > 1")
+    ordered = tokens.join(common, ["hub", "token"]).groupBy("hub", "doc").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ordered"))
+    # An overlap of o is needed where 2 * o * whole >= (changes of both) * whole - (sizes of both) * rest.
+    whole, rest = 100 + percent, 100 - percent
+    # Changes that no other member has come first; they only count as places.
+    left = F.size("ordered") - F.col("place")
     heads = (
-        tokens.join(counts, "token")
-        .groupBy("doc", "label", "size", "stray")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ordered"))
-        .select("doc", "label", "size", "stray", F.posexplode(F.slice("ordered", F.lit(1), keep.cast("int"))).alias("place", "item"))
-        .select("doc", "label", "size", "stray", (F.col("size") - F.col("place")).alias("left"), F.col("item.token").alias("token"))
+        changes.withColumn("n_changed", F.size("changed"))
+        .drop("changed")
+        .join(ordered, ["hub", "doc"])
+        .select("*", F.posexplode("ordered").alias("place", "item"))
+        .select("hub", "hub_size", "doc", "size", "label", "stray", "n_changed", left.alias("left"), F.col("item.token").alias("token"))
+        # Least overlap with a stray partner, and with any other.
+        .withColumn("meets_stray", F.expr(f"2 * left * {whole} >= n_changed * {whole} + (hub_size - size) * {rest}"))
+        .withColumn("meets_other", F.expr(f"stray and 2 * left * {whole} >= n_changed * {whole} - (hub_size + size) * {rest}"))
+        .where("meets_stray or meets_other")
     )
     heads = stage(heads, "heads")
-    unstage(members, open_buckets, docs, tokens, counts)
-    one, two = heads.where("stray").alias("one"), heads.alias("two")
-    most = F.least("one.left", "two.left") * (100 + percent)
+    partners = F.array_compact(F.array(F.when(F.col("meets_stray"), True), F.when(F.col("meets_other"), False)))
+    one = heads.where("stray").withColumn("partner", F.explode(partners)).alias("one")
+    two = heads.where("meets_stray").alias("two")
+    needed = (F.col("one.n_changed") + F.col("two.n_changed")) * whole - (F.col("one.size") + F.col("two.size")) * rest
     pairs = (
-        one.join(two, F.col("one.token") == F.col("two.token"))
-        .where("one.label <> two.label")
-        .where(most >= (F.col("one.size") + F.col("two.size")) * percent)
+        one.join(two, (F.col("one.hub") == F.col("two.hub")) & (F.col("one.token") == F.col("two.token")) & (F.col("one.partner") == F.col("two.stray")))
+        .where("one.label <> two.label and (one.doc < two.doc or not two.stray)")
+        .where(F.least("one.left", "two.left") * 2 * whole >= needed)
         .select(F.least("one.doc", "two.doc").alias("a"), F.greatest("one.doc", "two.doc").alias("b"))
         .distinct()
     )
     pairs = stage(pairs, "open-pairs")
-    unstage(heads)
+    unstage(members, changes, heads)
     return pairs
 
 
@@ -178,7 +194,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Exact copies are one class from the start. Each class is compared with the
     hub (smallest id) of every bucket it is in, so a group of n near copies
     costs n comparisons per band, not n squared; what hubs leave open is
-    compared by an exact prefix filter.
+    compared by an exact prefix filter on the changes against the hub.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage(_signatures(docs, shingle_words), "signatures")

@@ -86,6 +86,28 @@ def test_large_group_of_near_copies_keeps_every_link(spark):
     test_near_duplicates_equal_all_pairs(spark.createDataFrame(rows, SCHEMA), rows, 3, 85)
 
 
+def test_texts_of_one_template_are_not_all_paired(spark, monkeypatch):
+    rng = random.Random(3)
+    base, texts = _prose(rng, 100), []
+    for _ in range(240):
+        copy = list(base)
+        for at in rng.sample(range(100), 2):
+            copy[at] = f"new{rng.random()}"
+        texts.append(copy)
+    # Partners that are like each other, but not like the rest.
+    texts += [[*copy[:-1], "last"] for copy in texts[:60]]
+    rows = [(i, " ".join(copy), None, 1, 2, "t", "b", 3) for i, copy in enumerate(texts)]
+    confirm, compared = neardup._confirm, []
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return confirm(pairs, *more)
+
+    monkeypatch.setattr(neardup, "_confirm", counted)
+    test_near_duplicates_equal_all_pairs(spark.createDataFrame(rows, SCHEMA), rows, 5, 80)
+    assert 0 < sum(compared) < len(rows) * (len(rows) - 1) // 2 // 10
+
+
 def test_repeated_rows_lose_no_link(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     once = {(r.doc_id, r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs, 3, 85).collect()}
