@@ -28,12 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolith.llm.staging import stage
-from repolith.llm.words import split_words
+from repolith.llm.words import mix, split_words
 
 #: Most frequent words sent to every task with their scores; all others are joined.
 COMMON_WORDS = 50_000
 #: Distinct words a task counts before it passes them on.
 _COUNTED = 200_000
+#: Words of this many characters are scored alone, so that they do not widen the tables of the others.
+_LONG_WORD = 64
 _SPACE = "▁"
 
 
@@ -47,6 +49,15 @@ class Lattice:
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
+        #: Sorted hashes of the pieces of two and more characters and their log probabilities, by length.
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in {len(piece) for piece in self.pieces} - {0, 1}:
+            pieces = [piece for piece in self.pieces if len(piece) == length]
+            hashes = np.zeros(len(pieces), np.uint64)
+            for column in _characters(pieces, length):
+                hashes = _extend(hashes, column)
+            order = np.argsort(hashes)
+            self.by_length[length] = hashes[order], np.array([self.pieces[piece] for piece in pieces])[order]
 
     def spelled(self, word: str) -> float:
         """Log probability of a word, over all its segmentations into pieces."""
@@ -64,6 +75,52 @@ class Lattice:
             forward.append(best + math.log10(sum(10 ** (path - best) for path in paths)) if len(paths) > 1 else best)
         return forward[-1]
 
+    def _single(self, char: str) -> float:
+        """Log probability of one character, by its bytes if it is no piece."""
+        piece = self.pieces.get(char)
+        return piece if piece is not None else sum(self.bytes_[b] for b in char.encode("utf-8", "surrogatepass"))
+
+    def spelled_all(self, words: list[str]) -> np.ndarray:
+        """``spelled`` of many words: the same recursion, one character of all words at a time."""
+        scores = np.array([self.spelled(word) if len(word) >= _LONG_WORD else 0.0 for word in words])
+        order = np.array(sorted((i for i, word in enumerate(words) if len(word) < _LONG_WORD), key=lambda i: -len(words[i])), np.int64)
+        if not len(order):
+            return scores
+        texts = [_SPACE + words[i] for i in order]
+        sizes = np.array([len(text) for text in texts])
+        columns = _characters(texts, sizes[0])
+        kinds, which = np.unique(columns, return_inverse=True)
+        single = np.array([self._single(chr(kind)) for kind in kinds])[which.reshape(columns.shape)]
+        forward = np.zeros((len(columns) + 1, len(texts)))
+        # Hashes of the last 1, 2, ... characters.
+        ends: list[np.ndarray] = []
+        for end, column in enumerate(columns, 1):
+            # Longer words come first.
+            active = int(np.searchsorted(-sizes, -end, side="right"))
+            column = column[:active]
+            ends = [_extend(hashes[:active], column) for hashes in [np.zeros(active, np.uint64), *ends[: self.longest - 1]]]
+            paths = [forward[end - 1, :active] + single[end - 1, :active]]
+            for length, (hashes, logs) in self.by_length.items():
+                if length <= end:
+                    place = np.minimum(np.searchsorted(hashes, ends[length - 1]), len(hashes) - 1)
+                    found = hashes[place] == ends[length - 1]
+                    paths.append(np.where(found, forward[end - length, :active] + logs[place], -np.inf))
+            best = np.max(paths, axis=0)
+            forward[end, :active] = best + np.log10(np.sum(np.power(10.0, paths - best), axis=0))
+        scores[order] = forward[sizes, np.arange(len(texts))]
+        return scores
+
+
+def _characters(texts: list[str], width: int) -> np.ndarray:
+    """Code points of texts of at most ``width`` characters, one row per place."""
+    data = "".join(text.ljust(width, "\0") for text in texts).encode("utf-32-le", "surrogatepass")
+    return np.ascontiguousarray(np.frombuffer(data, np.uint32).reshape(len(texts), width).T)
+
+
+def _extend(hashes: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Hashes of strings after one more character each."""
+    return mix(hashes * np.uint64(0x9E3779B97F4A7C15) + column + np.uint64(1))
+
 
 def _count_words(docs: DataFrame) -> DataFrame:
     """Every distinct word, with its count in the training texts (0 if it is only in others)."""
@@ -144,7 +201,7 @@ def score_texts(docs: DataFrame, learn: Column, model_path: str) -> DataFrame:
     lattice = _learn_pieces(words.where("n > 0"), ends, model)
 
     def weigh(texts: pa.Array) -> pa.Array:
-        return pa.array([lattice.spelled(word.decode("utf-8", "surrogatepass")) for word in texts.to_pylist()], pa.float64())
+        return pa.array(lattice.spelled_all([word.decode("utf-8", "surrogatepass") for word in texts.to_pylist()]), pa.float64())
 
     scored = stage(words.select("word", "n", F.arrow_udf(weigh, "double")("word").alias("score")), "scored-words")
     common = {

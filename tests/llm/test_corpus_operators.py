@@ -401,6 +401,17 @@ def _check_lattice_scores(texts, got, path):
             assert got[i].score == pytest.approx(expected)
 
 
+def test_words_scored_together_equal_words_scored_alone():
+    rng = random.Random(2)
+    pieces = {"".join(rng.choice("▁abé") for _ in range(rng.randint(1, 5))): -rng.random() * 6 for _ in range(60)}
+    lattice = likelihood.Lattice(pieces, [-7.0 - i / 256 for i in range(256)])
+    words = ["", "a", "▁", "\0", "a\0", "\ud800b", "😀", "ab" * 31 + "a", "ab" * 32, "ba" * 400]
+    words += ["".join(rng.choice("abéz") for _ in range(rng.randint(0, 12))) for _ in range(500)]
+    assert lattice.spelled_all(words) == pytest.approx([lattice.spelled(word) for word in words])
+    assert len(lattice.spelled_all([])) == 0
+    assert likelihood.Lattice({}, [-1.0] * 256).spelled_all(["ab"]) == pytest.approx([-5.0])
+
+
 def test_license_notices(spark):
     mit = licenses.TEMPLATES["MIT"][-1]
     texts = ["Some prose that goes before it.\nreleased under the MIT license\nand more prose after it", mit.replace(" without restriction", "\nwithout restriction"), "the license of a car", None, "", "MIT"]
