@@ -118,8 +118,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.15) -> D
     item: doc_id, item_id, distance (word edits) and end_word (number of
     normalised words up to the end of the best passage, the first one on
     ties). Null and empty texts, of documents or items, match nothing, and
-    neither does an item of marks alone. Items go to the tasks in blocks of at
-    most ``BLOCK_WORDS`` words, with one pass over the documents for each.
+    neither does an item of marks alone. An item of one word matches every
+    text with that word; leave such items out where that is too much. Items go
+    to the tasks in blocks of at most ``BLOCK_WORDS`` words, with one pass over
+    the documents for each.
     """
     schema = "doc_id long, item_id long, distance int, end_word long"
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
